@@ -33,16 +33,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs write their reliable checkpoints and their output tables below it, so
     it must be a location every executor can reach (HDFS, object store).
+    When the session names none, a `_checkpoints` folder below the SQL
+    warehouse (the cluster's table location) is used and set for the session.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example hdfs:///tmp/checkpoints) before running proglens jobs")
+        if not found:
+            found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found.rstrip("/")
 
 

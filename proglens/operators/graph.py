@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+                      damping: float = 0.85, tol: float = 1e-11, max_iter: int = 500) -> DataFrame:
     """Stationary scores s(v) = (1-d)/N + d * (sum_u s(u) w(u,v)/out(u) + dangling mass / N).
 
     Nodes are those on any edge. Dangling nodes (no out-edges) spread their
@@ -60,8 +60,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
+    dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for i in range(max_iter):
-        dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
         contrib = norm.join(ranks.select(F.col("node").alias("u"), "score"), "u") \
             .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -69,8 +69,11 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
             .select("node", "dangling", "_old",
                     (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        # One action per iteration: the L1 change and the next dangling mass together.
+        stats = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling")).first()
+        dangling = stats["dangling"] or 0.0
         ranks = new.drop("_old")
-        if delta < tol:
+        if stats["delta"] < tol:
             break
     return ranks.select("node", "score")

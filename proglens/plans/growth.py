@@ -18,6 +18,7 @@ from proglens.operators.stats import midrank_percentile
 from proglens.plans.common import REPORT_YEAR, flags, inputs, representative, student_attributes
 from proglens.plans.indicator import school_indicator
 from proglens.plans.networks import level_mix
+from proglens.session import checkpoint_dir
 
 MODEL_SEED = 7
 # Width of the prior-score bins that define growth peers.
@@ -88,7 +89,9 @@ def progress_risk_model(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     year's published table, the prior scores and level, grade, disability and
     economic status, and years in US schools.
     """
-    rows = _risk_rows(inputs(spark, data_dir))
+    checkpoint_dir(spark)
+    # Checkpointed so the optimizer's passes read stored rows, not the join lineage.
+    rows = _risk_rows(inputs(spark, data_dir)).checkpoint()
     train = rows.where(F.col("test_year").isin(year - 2, year - 1))
     score = rows.where(F.col("test_year") == year)
     model = Pipeline(stages=[
@@ -174,6 +177,7 @@ def school_performance_ratings(spark: SparkSession, data_dir: str, year: int = R
 
 def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Schools clustered (k-means on standardized level mix, progress rate and log size) into profiles."""
+    checkpoint_dir(spark)
     inp = inputs(spark, data_dir)
     mix = level_mix(inp, year, min_records=1)
     rates = progress.progress_counts(flags(inp).where(F.col("test_year") == year), ["school_id"]) \
@@ -182,7 +186,7 @@ def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPO
     feats = mix.join(schools, "school_id").join(rates, "school_id", "left").select(
         "school_id", "n", *[f"share_{lv}" for lv in range(1, 5)],
         F.coalesce(F.col("rate_bp"), F.lit(0)).cast("double").alias("rate_bp"),
-        F.log1p(F.col("n").cast("double")).alias("log_n"))
+        F.log1p(F.col("n").cast("double")).alias("log_n")).checkpoint()
     cols = [f"share_{lv}" for lv in range(1, 5)] + ["rate_bp", "log_n"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),

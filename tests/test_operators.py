@@ -173,3 +173,15 @@ def test_nearest_rank_and_midrank(spark):
     assert ranks == {(10, 0), (20, 38), (30, 75), (40, 100)}
     single = spark.createDataFrame([(2, 5)], "g int, v int")
     assert midrank_percentile(single, ["g"], "v").first().peer_pct == 50
+
+
+def test_max_before_matches_brute_force(spark):
+    import random
+    from proglens.operators.scan import max_before
+    rnd = random.Random(3)
+    rows = [(i, rnd.randint(0, 40), rnd.randint(0, 1000)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, arrival int, v int")
+    got = {r.id: r.m for r in max_before(df, "arrival", "v", "m", buckets=7).collect()}
+    for i, a, _ in rows:
+        earlier = [v for _, b, v in rows if b < a]
+        assert got[i] == (max(earlier) if earlier else None)

@@ -64,11 +64,14 @@ def representative_records(candidates: DataFrame, columns: Sequence[str] = RECOR
     """One record per student and year: latest completed_at (nulls last), then highest result_id.
 
     Repeated copies of a result are identical in every ordering field, so
-    they count once.
+    they count once. Candidates are hash-partitioned by student first: the
+    pick (keyed by student and year) and any later per-student window reuse
+    that one exchange. Retests are rare, so a map-side partial pick before a
+    (student, year) exchange would save almost nothing.
     """
     order = [F.col("completed_at").isNotNull(), F.col("completed_at"), F.col("result_id")]
     cols = [c for c in columns if c in candidates.columns]
-    return pick_max(candidates, ["student_id", "test_year"], order, cols)
+    return pick_max(candidates.repartition("student_id"), ["student_id", "test_year"], order, cols)
 
 
 def pair_prior_year(records: DataFrame, entity="student_id", period="test_year",

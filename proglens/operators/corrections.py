@@ -51,3 +51,23 @@ def unmatched_corrections(corrections: DataFrame, results: DataFrame) -> DataFra
     """Feed rows whose result_id matches no result record (repeats collapsed)."""
     known = results.select("result_id").distinct()
     return corrections.dropDuplicates().join(known, "result_id", "left_anti")
+
+
+def correction_histories(corrections: DataFrame) -> DataFrame:
+    """One row per result_id with every correction it received, in order.
+
+    The history is ordered by corrected_at, then correction_id. Repeated feed
+    rows are identical, so a set aggregate drops them while Spark combines
+    map-side: only distinct corrections cross the shuffle on result_id, and
+    the feed is never sorted as a whole. Output: result_id, n_corrections,
+    final_action (action of the last element), history.
+    """
+    entry = F.struct(F.col("corrected_at"), F.col("correction_id"),
+                     clean_code("action").alias("action"), F.col("new_overall_ss"))
+    grouped = corrections.groupBy("result_id").agg(F.sort_array(F.collect_set(entry)).alias("_h"))
+    history = F.transform("_h", lambda c: F.struct(
+        c["correction_id"].alias("correction_id"), c["action"].alias("action"),
+        c["new_overall_ss"].alias("new_overall_ss"), c["corrected_at"].alias("corrected_at")))
+    return grouped.select(
+        "result_id", F.size("_h").alias("n_corrections"),
+        F.element_at("_h", -1)["action"].alias("final_action"), history.alias("history"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proglens.functions.codes import parse_grade, rate_bp
 from proglens.operators import progress
-from proglens.operators.corrections import apply_corrections
+from proglens.operators.corrections import apply_corrections, correction_histories
 from proglens.operators.dedup import first_copy, pick_max
 from proglens.operators.enrollment import merge_spells
 from proglens.operators.levels import band_by_thresholds, check_bands, with_level
@@ -123,6 +123,21 @@ def test_corrections_latest_decides_and_restore(spark):
                    2: ("SCORED", 1400, 2, 13, True), 3: ("SCORED", 1300, 1, None, False)}
 
 
+def test_correction_history_order_copies_and_ties(spark):
+    feed = spark.createDataFrame([
+        (3, 1, " rescore", 1500, T(2019, 4, 2)), (3, 1, " rescore", 1500, T(2019, 4, 2)),  # a copy
+        (1, 1, "Invalidate ", None, T(2019, 4, 2)),                                      # same time, lower id
+        (2, 1, "RESTORE", None, T(2019, 5, 1)),
+        (9, 2, "rescore", None, T(2019, 3, 1)),
+    ], "correction_id long, result_id long, action string, new_overall_ss int, corrected_at timestamp_ntz")
+    got = {r.result_id: r for r in correction_histories(feed).collect()}
+    assert [(h.correction_id, h.action) for h in got[1].history] == [(1, "INVALIDATE"), (3, "RESCORE"),
+                                                                      (2, "RESTORE")]
+    assert (got[1].n_corrections, got[1].final_action) == (3, "RESTORE")
+    assert got[1].history[1].new_overall_ss == 1500
+    assert (got[2].n_corrections, got[2].final_action, got[2].history[0].new_overall_ss) == (1, "RESCORE", None)
+
+
 def test_spells_merge_touching_and_open(spark):
     D = dt.date
     df = spark.createDataFrame([

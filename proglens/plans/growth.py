@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proglens.operators import progress
 from proglens.operators.dedup import pick_min
-from proglens.operators.levels import TOP_LEVEL, cut_bands
+from proglens.operators.levels import MAX_BAND_ROWS, TOP_LEVEL, bounded_broadcast, cut_bands
 from proglens.operators.stats import midrank_percentile
 from proglens.plans.common import REPORT_YEAR, flags, inputs, representative, student_attributes
 from proglens.plans.indicator import school_indicator
@@ -53,13 +53,13 @@ def _risk_rows(inp) -> DataFrame:
     reps = representative(inp).select(
         "student_id", (F.col("test_year") + 1).alias("test_year"),
         *[F.col(f"{d}_ss").alias(f"prior_{d}") for d in ("listening", "speaking", "reading", "writing")])
-    bands = cut_bands(inp.cut_scores).select(
+    bands = bounded_broadcast(cut_bands(inp.cut_scores).select(
         F.col("test_year").alias("_y"), F.col("grade").alias("_g"), F.col("level").alias("_lv"),
-        F.col("min_ss").alias("_target"))
+        F.col("min_ss").alias("_target")), MAX_BAND_ROWS)
     target_level = F.least(F.col("prior_level") + 1, F.lit(TOP_LEVEL))
     attrs = student_attributes(inp).select("student_id", "sped", "econ_disadv", "us_entry_date")
     rows = (f.join(reps, ["student_id", "test_year"], "left")
-            .join(F.broadcast(bands), (F.col("_y") == F.col("test_year")) & (F.col("_g") == F.col("grade"))
+            .join(bands, (F.col("_y") == F.col("test_year")) & (F.col("_g") == F.col("grade"))
                   & (F.col("_lv") == target_level), "left")
             .join(attrs, "student_id", "left"))
     years_in_us = F.col("test_year") - F.year("us_entry_date")

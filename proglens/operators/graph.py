@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proglens.session import checkpoint_dir
+from proglens.sources.store import cut_lineage
 
 # Iterations between reliable checkpoints.
 CHECKPOINT_EVERY = 5
@@ -26,14 +27,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = cut_lineage(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     for i in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()   # the new round is stored; the old one is no longer read
         labels = new
         if changed == 0:
             break
@@ -52,15 +54,17 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     checkpoint_dir(spark)
     w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
     out = w.groupBy("u").agg(F.sum("w").alias("_out"))
-    norm = w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
+    norm = w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))
+    norm = cut_lineage(norm)
     nodes = w.select(F.col("u").alias("node")).union(w.select(F.col("v").alias("node"))).distinct()
-    nodes = nodes.join(out.withColumnRenamed("u", "node"), "node", "left") \
-        .select("node", F.col("_out").isNull().alias("dangling")).checkpoint()
+    nodes = cut_lineage(nodes.join(out.withColumnRenamed("u", "node"), "node", "left")
+                        .select("node", F.col("_out").isNull().alias("dangling")))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
     dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
+    stored = None
     for i in range(max_iter):
         contrib = norm.join(ranks.select(F.col("node").alias("u"), "score"), "u") \
             .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
@@ -68,11 +72,14 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         new = ranks.select("node", "dangling", F.col("score").alias("_old")).join(contrib, "node", "left") \
             .select("node", "dangling", "_old",
                     (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         # One action per iteration: the L1 change and the next dangling mass together.
         stats = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling")).first()
         dangling = stats["dangling"] or 0.0
+        if stored is not None:
+            stored.unpersist()   # the new round is stored; the old one is no longer read
+        stored = new
         ranks = new.drop("_old")
         if stats["delta"] < tol:
             break

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proglens.session import checkpoint_dir
+from proglens.sources.store import cut_lineage
 
 
 def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float = 0.05) -> DataFrame:
@@ -26,7 +27,7 @@ def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float
     """
     checkpoint_dir(points.sparkSession)
     grid_dims = dims[:3]
-    pts = points.select(F.col(key).alias("_id"), *[F.col(d).cast("double").alias(d) for d in dims]).checkpoint()
+    pts = cut_lineage(points.select(F.col(key).alias("_id"), *[F.col(d).cast("double").alias(d) for d in dims]))
     pending = pts.select("_id")
     width = start_width
     found = None
@@ -48,12 +49,12 @@ def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float
         counts = near.groupBy("_src").agg(F.count(F.lit(1)).alias("_m"))
         done = counts.where(F.lit(last) | (F.col("_m") >= k)).select("_src")
         w = Window.partitionBy("_src").orderBy("distance", "_nbr")
-        top = near.join(done, "_src", "left_semi").withColumn("nbr_rank", F.row_number().over(w)) \
-            .where(F.col("nbr_rank") <= k).checkpoint()
+        top = cut_lineage(near.join(done, "_src", "left_semi").withColumn("nbr_rank", F.row_number().over(w))
+                          .where(F.col("nbr_rank") <= k))
         found = top if found is None else found.unionByName(top)
         if last:
             break
-        pending = pending.join(done.withColumnRenamed("_src", "_id"), "_id", "left_anti").checkpoint()
+        pending = cut_lineage(pending.join(done.withColumnRenamed("_src", "_id"), "_id", "left_anti"))
         if pending.limit(1).count() == 0:
             break
         width *= 2

@@ -19,6 +19,7 @@ from proglens.plans.common import REPORT_YEAR, flags, inputs, representative, st
 from proglens.plans.indicator import school_indicator
 from proglens.plans.networks import level_mix
 from proglens.session import checkpoint_dir
+from proglens.sources.store import cut_lineage
 
 MODEL_SEED = 7
 # Width of the prior-score bins that define growth peers.
@@ -91,7 +92,7 @@ def progress_risk_model(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     """
     checkpoint_dir(spark)
     # Checkpointed so the optimizer's passes read stored rows, not the join lineage.
-    rows = _risk_rows(inputs(spark, data_dir)).checkpoint()
+    rows = cut_lineage(_risk_rows(inputs(spark, data_dir)))
     train = rows.where(F.col("test_year").isin(year - 2, year - 1))
     score = rows.where(F.col("test_year") == year)
     model = Pipeline(stages=[
@@ -186,7 +187,8 @@ def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPO
     feats = mix.join(schools, "school_id").join(rates, "school_id", "left").select(
         "school_id", "n", *[f"share_{lv}" for lv in range(1, 5)],
         F.coalesce(F.col("rate_bp"), F.lit(0)).cast("double").alias("rate_bp"),
-        F.log1p(F.col("n").cast("double")).alias("log_n")).checkpoint()
+        F.log1p(F.col("n").cast("double")).alias("log_n"))
+    feats = cut_lineage(feats)
     cols = [f"share_{lv}" for lv in range(1, 5)] + ["rate_bp", "log_n"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from proglens.functions.codes import clean_code, collapse_spaces
 from proglens.functions.text import loose_name, name_key
 from proglens.operators.dedup import first_copy, pick_max
+from proglens.operators.similarity import within_edits
 from proglens.operators.students import current_view, latest_rows, versions
 from proglens.plans.common import REPORT_YEAR, inputs, output_path, representative, school_districts, \
     student_attributes
-from proglens.sources.store import write_table
+from proglens.sources.store import cut_lineage, write_table
 
 
 def student_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,32 +76,44 @@ FUZZY_MAX_EDITS = 2
 def fuzzy_student_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate students whose names differ by typos or transliteration.
 
-    Blocking: a pair must share the birth date and the Soundex code of either
-    the first or the last name (accents stripped). Inside a block the full
-    names are compared by Levenshtein distance; pairs already equal under the
-    exact normalized key are left to duplicate_student_ids. Output: both ids,
-    the birth date, the edit distance and which block found the pair.
+    Two live students match when they share a birth date and their accent-free
+    full names ("first last", case and spacing ignored) are at most two edits
+    apart, unless their exact normalized names are equal (those pairs belong to
+    duplicate_student_ids). Students are first collapsed to distinct
+    (birth date, loose name, exact name) groups; name pairs come from an exact
+    edit-distance join that compares only names sharing a segment, and only
+    matched groups are expanded back to student ids. Output: both ids
+    (student_id_a < student_id_b), the birth date and the edit distance.
     """
     live = _live_latest(inputs(spark, data_dir)).where(
         F.col("birth_date").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-    people = live.select("student_id", "birth_date",
-                         loose_name("first_name").alias("_first"), loose_name("last_name").alias("_last"),
-                         name_key("first_name").alias("_kf"), name_key("last_name").alias("_kl"))
-    people = people.withColumn("_full", F.concat_ws(" ", "_first", "_last"))
-    found = None
-    for block, expr in (("LAST_SOUNDEX", F.soundex("_last")), ("FIRST_SOUNDEX", F.soundex("_first"))):
-        keyed = people.withColumn("_block", expr)
-        a, b = keyed.alias("a"), keyed.alias("b")
-        pairs = a.join(b, ["birth_date", "_block"]).where(F.col("a.student_id") < F.col("b.student_id"))
-        pairs = pairs.select(
-            F.col("a.student_id").alias("student_id_a"), F.col("b.student_id").alias("student_id_b"), "birth_date",
-            F.levenshtein("a._full", "b._full").alias("edit_distance"),
-            ((F.col("a._kf") == F.col("b._kf")) & (F.col("a._kl") == F.col("b._kl"))).alias("_exact"),
-            F.lit(block).alias("matched_on"))
-        found = pairs if found is None else found.unionByName(pairs)
-    close = found.where((F.col("edit_distance") <= FUZZY_MAX_EDITS) & ~F.col("_exact"))
-    return pick_max(close, ["student_id_a", "student_id_b"], [F.col("matched_on")],
-                    ["birth_date", "edit_distance", "matched_on"])
+    people = live.select(
+        "student_id", "birth_date",
+        F.concat_ws(" ", loose_name("first_name"), loose_name("last_name")).alias("_full"),
+        name_key("first_name").alias("_kf"), name_key("last_name").alias("_kl"))
+    # Names are normalized once (Python UDFs) and read five times below.
+    people = cut_lineage(people)
+    groups = people.select("birth_date", "_full", "_kf", "_kl").distinct()
+    near = within_edits(groups, ["birth_date"], "_full", FUZZY_MAX_EDITS)
+    same = groups.select("birth_date", F.col("_full").alias("text_a"), F.col("_full").alias("text_b"),
+                         F.lit(0).alias("edit_distance")).distinct()
+    names = near.unionByName(same)
+    ga = groups.select("birth_date", F.col("_full").alias("text_a"), F.col("_kf").alias("_kf_a"),
+                       F.col("_kl").alias("_kl_a"))
+    gb = groups.select("birth_date", F.col("_full").alias("text_b"), F.col("_kf").alias("_kf_b"),
+                       F.col("_kl").alias("_kl_b"))
+    key_a, key_b = F.struct("_kf_a", "_kl_a"), F.struct("_kf_b", "_kl_b")
+    group_pairs = names.join(ga, ["birth_date", "text_a"]).join(gb, ["birth_date", "text_b"]).where(
+        (key_a != key_b) & ((F.col("text_a") != F.col("text_b")) | (key_a < key_b)))
+    ids_a = people.select("birth_date", F.col("_full").alias("text_a"), F.col("_kf").alias("_kf_a"),
+                          F.col("_kl").alias("_kl_a"), F.col("student_id").alias("_id_a"))
+    ids_b = people.select("birth_date", F.col("_full").alias("text_b"), F.col("_kf").alias("_kf_b"),
+                          F.col("_kl").alias("_kl_b"), F.col("student_id").alias("_id_b"))
+    pairs = group_pairs.join(ids_a, ["birth_date", "text_a", "_kf_a", "_kl_a"]) \
+        .join(ids_b, ["birth_date", "text_b", "_kf_b", "_kl_b"])
+    return pairs.select(F.least("_id_a", "_id_b").alias("student_id_a"),
+                        F.greatest("_id_a", "_id_b").alias("student_id_b"),
+                        "birth_date", F.col("edit_distance").cast("int").alias("edit_distance"))
 
 
 def home_language_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -7,8 +7,11 @@ only the partitions present in the new data are replaced.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from proglens.session import checkpoint_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite `path` with `df` and return the table read back from storage.
@@ -30,7 +33,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     to the shared checkpoint folder first, so the write never reads the files
     it is replacing.
     """
-    staged = df.checkpoint(eager=True)
+    staged = cut_lineage(df)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -42,3 +45,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of `df` in the shared checkpoint folder, computing `df` once.
+
+    An eager checkpoint runs one job to count the rows and a second to write
+    the files; persisting first lets the second job read the blocks of the
+    first instead of recomputing the plan. The blocks are released afterwards,
+    and the returned frame reads the checkpoint files, so it survives lost
+    executors without recomputing its lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

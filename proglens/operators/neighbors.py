@@ -1,11 +1,18 @@
 """Exact k-nearest neighbours between small profile vectors without comparing all pairs.
 
-Profiles are shares in [0, 1]. Points are hashed to grid cells of width h on
-the first three coordinates; a point's candidates are the points in its own
-and the 26 adjacent cells. Every point within distance h lies in those cells,
-so when at least k candidates are within h, the k nearest are exact. Points
-with fewer go to the next round with h doubled; once h covers the unit cube
-every point is a candidate, so the answer is always exact.
+Profiles are shares in [0, 1]. Identical profiles are collapsed first: the
+search runs over distinct vectors, each weighted by how many points hold it,
+so a profile shared by a third of all points is one row, not a block of
+pairs. Vectors are hashed to grid cells of width h on the first three
+coordinates; a vector's candidates are the vectors in its own and the 26
+adjacent cells, which hold every vector within distance h. When at least k
+other points lie within h, the k nearest are among them. Vectors with fewer
+go to the next round with h doubled; once h covers the unit cube every vector
+is a candidate, so the answer is always exact.
+
+Each vector contributes only its k + 1 smallest member ids (ties in distance
+go to smaller ids, so no other member can make a top k), and each point's
+answer is the top k of its vector's top k + 1 without itself.
 """
 
 from __future__ import annotations
@@ -19,44 +26,66 @@ from proglens.session import checkpoint_dir
 from proglens.sources.store import cut_lineage
 
 
-def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float = 0.05) -> DataFrame:
-    """Per point its k nearest other points: key, nbr_rank, neighbor_id, distance.
+def _within_width(vectors: DataFrame, dims: list[str], k: int, start_width: float) -> DataFrame:
+    """Per query vector _q, every vector _v (itself included) within the width that gave it k other points.
 
-    Ties in distance go to the smaller neighbour key. Fewer than k rows when
-    fewer other points exist.
+    Output: _q, _v, distance. The last round (width 2 or more) takes all vectors.
     """
-    checkpoint_dir(points.sparkSession)
     grid_dims = dims[:3]
-    pts = cut_lineage(points.select(F.col(key).alias("_id"), *[F.col(d).cast("double").alias(d) for d in dims]))
-    pending = pts.select("_id")
+    offsets = list(itertools.product((-1, 0, 1), repeat=len(grid_dims)))
+    pending = vectors.select("_vid")
     width = start_width
     found = None
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(grid_dims)))
     while True:
         last = width >= 2.0
         cell = [F.floor(F.col(d) / width).alias(f"_c{i}") for i, d in enumerate(grid_dims)]
-        cells = pts.select("_id", *dims, *cell)
-        probe = cells.join(pending, "_id", "left_semi").select(
-            F.col("_id").alias("_src"), *[F.col(d).alias(f"_s_{d}") for d in dims],
+        cells = vectors.select("_vid", "_m", *dims, *cell)
+        probe = cells.join(pending, "_vid", "left_semi").select(
+            F.col("_vid").alias("_q"), *[F.col(d).alias(f"_s_{d}") for d in dims],
             F.explode(F.array(*[F.struct(*[(F.col(f"_c{i}") + F.lit(o[i])).alias(f"_c{i}")
                                             for i in range(len(grid_dims))]) for o in offsets])).alias("_cell"))
-        probe = probe.select("_src", *[f"_s_{d}" for d in dims],
+        probe = probe.select("_q", *[f"_s_{d}" for d in dims],
                              *[F.col("_cell")[f"_c{i}"].alias(f"_c{i}") for i in range(len(grid_dims))])
-        cand = probe.join(cells, [f"_c{i}" for i in range(len(grid_dims))]).where(F.col("_src") != F.col("_id"))
+        cand = probe.join(cells, [f"_c{i}" for i in range(len(grid_dims))])
         dist = F.sqrt(sum((F.col(f"_s_{d}") - F.col(d)) ** 2 for d in dims))
-        cand = cand.select("_src", F.col("_id").alias("_nbr"), dist.alias("distance"))
+        cand = cand.select("_q", F.col("_vid").alias("_v"), "_m", dist.alias("distance"))
         near = cand if last else cand.where(F.col("distance") <= F.lit(width))
-        counts = near.groupBy("_src").agg(F.count(F.lit(1)).alias("_m"))
-        done = counts.where(F.lit(last) | (F.col("_m") >= k)).select("_src")
-        w = Window.partitionBy("_src").orderBy("distance", "_nbr")
-        top = cut_lineage(near.join(done, "_src", "left_semi").withColumn("nbr_rank", F.row_number().over(w))
-                          .where(F.col("nbr_rank") <= k))
-        found = top if found is None else found.unionByName(top)
+        # Points within the width, the query vector's own members included.
+        counts = near.groupBy("_q").agg(F.sum("_m").alias("_n"))
+        done = counts.where(F.lit(last) | (F.col("_n") - 1 >= k)).select("_q")
+        got = cut_lineage(near.join(done, "_q", "left_semi").select("_q", "_v", "distance"))
+        found = got if found is None else found.unionByName(got)
         if last:
             break
-        pending = cut_lineage(pending.join(done.withColumnRenamed("_src", "_id"), "_id", "left_anti"))
+        pending = cut_lineage(pending.join(done.withColumnRenamed("_q", "_vid"), "_vid", "left_anti"))
         if pending.limit(1).count() == 0:
             break
         width *= 2
-    return found.select(F.col("_src").alias(key), F.col("nbr_rank").cast("int"),
-                        F.col("_nbr").alias("neighbor_id"), "distance")
+    return found
+
+
+def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float = 0.05) -> DataFrame:
+    """Per point its k nearest other points: key, nbr_rank, neighbor_id, distance.
+
+    Ties in distance go to the smaller neighbour key. Fewer than k rows when
+    fewer other points exist.
+    """
+    checkpoint_dir(points.sparkSession)
+    pts = cut_lineage(points.select(F.col(key).alias("_id"), *[F.col(d).cast("double").alias(d) for d in dims]))
+    # Distinct vectors, named by their smallest member id, with their sizes.
+    vectors = cut_lineage(pts.groupBy(*dims).agg(F.min("_id").alias("_vid"), F.count(F.lit(1)).alias("_m")))
+    members = pts.join(vectors.select(*dims, "_vid"), dims).select("_id", "_vid")
+    # The k + 1 smallest ids of each vector (a partial top-n runs before the shuffle).
+    by_id = Window.partitionBy("_vid").orderBy("_id")
+    firsts = members.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= k + 1) \
+        .select(F.col("_vid").alias("_v"), F.col("_id").alias("_nbr"))
+    cand = _within_width(vectors, dims, k, start_width).join(firsts, "_v")
+    by_dist = Window.partitionBy("_q").orderBy("distance", "_nbr")
+    top = cand.withColumn("_r", F.row_number().over(by_dist)).where(F.col("_r") <= k + 1) \
+        .select("_q", "_nbr", "distance")
+    per_point = members.select(F.col("_id").alias("_src"), F.col("_vid").alias("_q")).join(top, "_q") \
+        .where(F.col("_src") != F.col("_nbr"))
+    ranked = per_point.withColumn("nbr_rank", F.row_number().over(
+        Window.partitionBy("_src").orderBy("distance", "_nbr"))).where(F.col("nbr_rank") <= k)
+    return ranked.select(F.col("_src").alias(key), F.col("nbr_rank").cast("int"),
+                         F.col("_nbr").alias("neighbor_id"), "distance")

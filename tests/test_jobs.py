@@ -74,6 +74,27 @@ def test_knn_handles_sparse_and_tiny_sets(spark):
     assert got == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
 
 
+def test_knn_with_hot_duplicates_matches_brute_force(spark):
+    import random
+
+    from proglens.operators.neighbors import knn
+    rng = random.Random(3)
+    grid = [0.0, 0.25, 0.5, 0.75, 1.0]
+    # A third of the points share one vector; smaller copies and equal
+    # distances test the tie-break on the smaller id.
+    rows = [(i, 0.5, 0.5, 0.0, 0.0) for i in range(100, 160)]
+    rows += [(i, 0.25, 0.5, 0.0, 0.25) for i in range(10, 13)] + [(i, 0.75, 0.5, 0.0, 0.25) for i in range(20, 23)]
+    rows += [(i, *[rng.choice(grid) for _ in range(4)]) for i in range(200, 320)]
+    rows += [(1, 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double")
+    expect = set()
+    for p in rows:
+        near = sorted((math.dist(p[1:], q[1:]), q[0]) for q in rows if q[0] != p[0])[:5]
+        expect |= {(p[0], rank, nb, d) for rank, (d, nb) in enumerate(near, 1)}
+    got = {(r.id, r.nbr_rank, r.neighbor_id, r.distance) for r in knn(df, "id", ["a", "b", "c", "d"], 5).collect()}
+    assert got == expect
+
+
 def test_approx_distinct_within_bounds(spark, data_dir):
     est = monitoring.approx_distinct_students(spark, data_dir)
     exact = monitoring.inputs(spark, data_dir).test_results.where(F.col("student_id").isNotNull()) \

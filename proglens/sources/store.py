@@ -7,7 +7,6 @@ only the partitions present in the new data are replaced.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from proglens.session import checkpoint_dir
@@ -48,17 +47,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of `df` in the shared checkpoint folder, computing `df` once.
+    """Reliable eager checkpoint of `df` in the shared checkpoint folder.
 
-    An eager checkpoint runs one job to count the rows and a second to write
-    the files; persisting first lets the second job read the blocks of the
-    first instead of recomputing the plan. The blocks are released afterwards,
-    and the returned frame reads the checkpoint files, so it survives lost
-    executors without recomputing its lineage.
+    The returned frame reads the checkpoint files, so later stages never
+    recompute the lineage, even after executors are lost. The job that writes
+    the files reuses the shuffle output of the job that counts the rows, so
+    only the stages after the last shuffle run twice; persisting `df` first
+    to avoid that was measured slower (the columnar cache build costs more).
     """
     checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)

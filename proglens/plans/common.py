@@ -33,10 +33,18 @@ def flags(inp: Inputs) -> DataFrame:
     return progress.flag_progress(prior_pairs(inp))
 
 
-def student_attributes(inp: Inputs) -> DataFrame:
-    """Latest non-delete change-feed image per student (one row per student_id)."""
-    cols = ["update_id", "updated_at", "first_name", "last_name", "birth_date", "gender",
-            "ethnicity", "home_language", "sped", "econ_disadv", "us_entry_date"]
+# Descriptive columns of a change-feed image.
+STUDENT_ATTRIBUTES = ["first_name", "last_name", "birth_date", "gender", "ethnicity", "home_language", "sped",
+                      "econ_disadv", "us_entry_date"]
+
+
+def student_attributes(inp: Inputs, columns: list[str] | None = None) -> DataFrame:
+    """Latest non-delete change-feed image per student (one row per student_id).
+
+    Name the attributes a job needs: the pick carries them in one struct,
+    which the optimizer cannot prune later, so only named columns are read.
+    """
+    cols = ["update_id", "updated_at", *(columns or STUDENT_ATTRIBUTES)]
     return latest_version(inp.student_updates, columns=cols, skip_deletes=True)
 
 

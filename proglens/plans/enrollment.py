@@ -100,7 +100,8 @@ def recently_arrived_els(spark: SparkSession, data_dir: str, year: int = REPORT_
     """`year` testers who had been in US schools for less than a year on their test date."""
     inp = inputs(spark, data_dir)
     reps = representative(inp).where((F.col("test_year") == year) & F.col("completed_at").isNotNull())
-    attrs = student_attributes(inp).select("student_id", "us_entry_date").where(F.col("us_entry_date").isNotNull())
+    attrs = student_attributes(inp, ["us_entry_date"]).select("student_id", "us_entry_date") \
+        .where(F.col("us_entry_date").isNotNull())
     rows = reps.join(attrs, "student_id").withColumn(
         "days_in_us", F.datediff(F.to_date("completed_at"), F.col("us_entry_date")))
     return rows.where(F.col("days_in_us") < 365).select("student_id", "school_id", "us_entry_date", "days_in_us")
@@ -110,7 +111,7 @@ def long_term_els(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
     """Students still English learners in `year` after six or more years in US schools."""
     inp = inputs(spark, data_dir)
     els = inp.enrollments.where((F.col("school_year") == year) & el_flag("el_status")).select("student_id").distinct()
-    attrs = student_attributes(inp).where(F.col("us_entry_date") <= F.lit(LONG_TERM_ENTRY)).select(
+    attrs = student_attributes(inp, ["us_entry_date"]).where(F.col("us_entry_date") <= F.lit(LONG_TERM_ENTRY)).select(
         "student_id", "us_entry_date")
     latest = pick_max(representative(inp), ["student_id"], [F.col("test_year")], ["test_year", "level"])
     return els.join(attrs, "student_id").join(latest, "student_id", "left").select(

@@ -58,7 +58,8 @@ def _risk_rows(inp) -> DataFrame:
         F.col("test_year").alias("_y"), F.col("grade").alias("_g"), F.col("level").alias("_lv"),
         F.col("min_ss").alias("_target")), MAX_BAND_ROWS)
     target_level = F.least(F.col("prior_level") + 1, F.lit(TOP_LEVEL))
-    attrs = student_attributes(inp).select("student_id", "sped", "econ_disadv", "us_entry_date")
+    attrs = student_attributes(inp, ["sped", "econ_disadv", "us_entry_date"]).select(
+        "student_id", "sped", "econ_disadv", "us_entry_date")
     rows = (f.join(reps, ["student_id", "test_year"], "left")
             .join(bands, (F.col("_y") == F.col("test_year")) & (F.col("_g") == F.col("grade"))
                   & (F.col("_lv") == target_level), "left")
@@ -138,7 +139,7 @@ def time_to_proficiency_on_track(spark: SparkSession, data_dir: str, year: int =
     required = F.when(F.col("target_years") == 0, F.lit(TOP_LEVEL)).otherwise(F.least(
         F.lit(TOP_LEVEL), F.col("start_level") + F.ceil(
             (F.lit(TOP_LEVEL) - F.col("start_level")) * elapsed / F.col("target_years")).cast("int")))
-    attrs = student_attributes(inp).select("student_id", "us_entry_date")
+    attrs = student_attributes(inp, ["us_entry_date"]).select("student_id", "us_entry_date")
     return rows.join(attrs, "student_id", "left").select(
         "student_id", "school_id", "start_year", "start_level", "target_years",
         (F.col("start_year") + F.col("target_years")).alias("target_year"),

@@ -50,7 +50,7 @@ def school_progress_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rollup_input(inp) -> DataFrame:
     f = flags(inp).where(F.col("met").isNotNull())
-    eth = student_attributes(inp).select(
+    eth = student_attributes(inp, ["ethnicity"]).select(
         "student_id", F.upper(F.trim("ethnicity")).alias("ethnicity"))
     return f.join(school_districts(inp), "school_id", "left").join(eth, "student_id", "left")
 

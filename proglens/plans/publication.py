@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proglens.functions.codes import rate_bp
 from proglens.operators import progress
-from proglens.plans.common import REPORT_YEAR, flags, inputs, student_attributes
+from proglens.plans.common import REPORT_YEAR, flags, inputs, school_districts, student_attributes
 from proglens.plans.indicator import school_indicator
 
 # Schools listed per district in the top-schools report.
@@ -76,7 +76,7 @@ def subgroup_gap_report(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     inp = inputs(spark, data_dir)
     f = flags(inp).where((F.col("test_year") == year) & F.col("met").isNotNull()
                          & F.col("school_id").isNotNull())
-    sped = student_attributes(inp).select("student_id", "sped").where(F.col("sped").isNotNull())
+    sped = student_attributes(inp, ["sped"]).select("student_id", "sped").where(F.col("sped").isNotNull())
     rows = f.join(sped, "student_id")
     agg = rows.groupBy("school_id").agg(
         F.count_if(F.col("sped")).alias("n_sped"),
@@ -88,6 +88,39 @@ def subgroup_gap_report(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     return out.withColumn("gap_bp", F.col("rate_other") - F.col("rate_sped"))
 
 
+def subgroup_rollup_by_program(spark: SparkSession, data_dir: str,
+                               min_n: int = progress.MIN_N) -> DataFrame:
+    """Progress rates by disability and by economic status at state, district and school level, suppressed.
+
+    Per year, every matched student counts once in each breakdown, by the
+    status of their latest student record (unknown status is its own group).
+    One Expand and one aggregation compute the six grouping sets; rates come
+    from counts in every set. Cells under `min_n` students are hidden and
+    flagged. Output: test_year, scope (STATE, DISTRICT, SCHOOL), program
+    (DISABILITY, ECON_DISADV), in_program, district_id, school_id, n, n_met,
+    rate_bp, suppressed.
+    """
+    inp = inputs(spark, data_dir)
+    status = student_attributes(inp, ["sped", "econ_disadv"]).select("student_id", "sped", "econ_disadv")
+    rows = flags(inp).where(F.col("met").isNotNull()) \
+        .join(school_districts(inp), "school_id", "left").join(status, "student_id", "left")
+    keys = ("test_year", "district_id", "school_id")
+    sets = [list(keys[:i]) + [program] for program in ("sped", "econ_disadv") for i in (1, 2, 3)]
+    agg = rows.groupingSets(sets, *keys, "sped", "econ_disadv").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("met")).alias("n_met"),
+        F.grouping("district_id").alias("_g_district"), F.grouping("school_id").alias("_g_school"),
+        F.grouping("sped").alias("_g_sped"))
+    scope = (F.when(F.col("_g_school") == 0, F.lit("SCHOOL"))
+             .when(F.col("_g_district") == 0, F.lit("DISTRICT")).otherwise(F.lit("STATE")))
+    by_sped = F.col("_g_sped") == 0
+    rates = agg.select(
+        "test_year", scope.alias("scope"),
+        F.when(by_sped, F.lit("DISABILITY")).otherwise(F.lit("ECON_DISADV")).alias("program"),
+        F.when(by_sped, F.col("sped")).otherwise(F.col("econ_disadv")).alias("in_program"),
+        "district_id", "school_id", "n", "n_met", rate_bp("n_met", "n").alias("rate_bp"))
+    return progress.suppress_small(rates, min_n)
+
+
 def grade_span(grade) -> "F.Column":
     g = F.col(grade) if isinstance(grade, str) else grade
     return (F.when(g.between(0, 5), F.lit("K-5")).when(g.between(6, 8), F.lit("6-8"))

@@ -121,7 +121,7 @@ def home_language_summary(spark: SparkSession, data_dir: str, year: int = REPORT
     from pyspark.sql import Window
     inp = inputs(spark, data_dir)
     reps = representative(inp).where(F.col("test_year") == year).join(school_districts(inp), "school_id")
-    lang = student_attributes(inp).select(
+    lang = student_attributes(inp, ["home_language"]).select(
         "student_id", F.upper(collapse_spaces("home_language")).alias("home_language"))
     rows = reps.join(lang, "student_id", "left").withColumn(
         "home_language", F.coalesce("home_language", F.lit("UNKNOWN")))

@@ -105,6 +105,17 @@ def progress_risk_model(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     return scored.select("student_id", vector_to_array("probability")[1].alias("p_met"))
 
 
+def growth_percentiles(inp) -> DataFrame:
+    """Growth percentile of every matched student-year, with the school of the current record."""
+    pairs = flags(inp).where(F.col("prior_overall_ss").isNotNull()) \
+        .withColumn("prior_bin", (F.floor(F.col("prior_overall_ss") / GROWTH_BIN) * GROWTH_BIN).cast("int"))
+    ranked = midrank_percentile(pairs, ["test_year", "grade", "prior_bin"], "overall_ss")
+    sgp = F.least(F.greatest(ranked["peer_pct"], F.lit(1)), F.lit(99))
+    return ranked.select("student_id", "test_year", "school_id", "grade",
+                         F.col("prior_overall_ss").alias("prior_ss"), "overall_ss", "n_peers",
+                         sgp.cast("int").alias("sgp"))
+
+
 def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth percentile (1-99) of each student's score among students with a similar prior score.
 
@@ -112,12 +123,25 @@ def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     score; the percentile is the mid-rank of the current score among them.
     A conditional-percentile reading of growth that needs no regression.
     """
-    pairs = flags(inputs(spark, data_dir)).where(F.col("prior_overall_ss").isNotNull()) \
-        .withColumn("prior_bin", (F.floor(F.col("prior_overall_ss") / GROWTH_BIN) * GROWTH_BIN).cast("int"))
-    ranked = midrank_percentile(pairs, ["test_year", "grade", "prior_bin"], "overall_ss")
-    sgp = F.least(F.greatest(ranked["peer_pct"], F.lit(1)), F.lit(99))
-    return ranked.select("student_id", "test_year", "grade", F.col("prior_overall_ss").alias("prior_ss"),
-                         "overall_ss", "n_peers", sgp.cast("int").alias("sgp"))
+    return growth_percentiles(inputs(spark, data_dir)).select(
+        "student_id", "test_year", "grade", "prior_ss", "overall_ss", "n_peers", "sgp")
+
+
+def school_growth_summary(spark: SparkSession, data_dir: str, min_n: int = progress.MIN_N) -> DataFrame:
+    """Median growth percentile per school and year, published next to the progress rate.
+
+    The median interpolates between the two middle students when their number
+    is even. Growth percentiles take at most 99 values, so the exact median
+    aggregates (value -> count) maps that Spark combines map-side; the
+    largest school never gathers its students in one task. Schools with fewer
+    than `min_n` students with a growth percentile are suppressed.
+    """
+    sgp = growth_percentiles(inputs(spark, data_dir)).where(F.col("school_id").isNotNull())
+    agg = sgp.groupBy("test_year", "school_id").agg(
+        F.count(F.lit(1)).alias("n_students"), F.median("sgp").alias("_median"))
+    small = F.col("n_students") < F.lit(min_n)
+    return agg.select("test_year", "school_id", F.when(~small, F.col("n_students")).alias("n_students"),
+                      F.when(~small, F.col("_median")).alias("median_sgp"), small.alias("suppressed"))
 
 
 def time_to_proficiency_on_track(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proglens.functions.codes import clean_code, collapse_spaces
@@ -33,24 +33,37 @@ def current_students_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_at_test_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student attributes in effect when each test was completed (as-of join on the feed)."""
+    """Student attributes in effect when each test was completed (as-of join on the feed).
+
+    A student's tests and distinct feed rows are merged into one time line
+    (feed rows before tests at equal times, feed rows by update_id), and each
+    test takes the last feed row before it with a running last-non-null
+    window. The work is linear in a student's rows: tests are never paired
+    with every feed row of their student.
+    """
     inp = inputs(spark, data_dir)
     recs = first_copy(inp.test_results.select("result_id", "student_id", "completed_at", "loaded_at")) \
         .where(F.col("student_id").isNotNull() & F.col("completed_at").isNotNull())
-    feed = inp.student_updates.dropDuplicates().select(
-        "student_id", "update_id", "updated_at", "op", "sped", "econ_disadv", "ethnicity", "home_language")
-    # Equi-join on the student, then keep feed rows no later than the test.
-    cand = recs.join(feed, "student_id", "left").where(
-        F.col("updated_at").isNull() | (F.col("updated_at") <= F.col("completed_at")))
-    eff = pick_max(cand, ["result_id"], [F.col("updated_at"), F.col("update_id")],
-                   ["update_id", "op", "sped", "econ_disadv", "ethnicity", "home_language"])
-    out = recs.select("result_id", "student_id").join(eff, "result_id", "left")
-    live = F.col("op").isNotNull() & (clean_code("op") != "D")
-    return out.select("result_id", "student_id", "update_id",
-                      F.when(live, F.col("sped")).alias("sped"),
-                      F.when(live, F.col("econ_disadv")).alias("econ_disadv"),
-                      F.when(live, F.col("ethnicity")).alias("ethnicity"),
-                      F.when(live, F.trim("home_language")).alias("home_language"))
+    feed = inp.student_updates.select(
+        "student_id", "update_id", "updated_at", "op", "sped", "econ_disadv", "ethnicity", "home_language") \
+        .dropDuplicates()
+    row = F.struct("update_id", "op", "sped", "econ_disadv", "ethnicity", "home_language")
+    updates = feed.select("student_id", F.col("updated_at").alias("_t"), F.lit(0).alias("_kind"),
+                          F.col("update_id").alias("_order"), F.lit(None).cast("long").alias("result_id"),
+                          row.alias("_u"))
+    tests = recs.select("student_id", F.col("completed_at").alias("_t"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast("long").alias("_order"), "result_id",
+                        F.lit(None).cast(updates.schema["_u"].dataType).alias("_u"))
+    line = Window.partitionBy("student_id").orderBy("_t", "_kind", "_order") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    eff = updates.unionByName(tests).withColumn("_eff", F.last("_u", ignorenulls=True).over(line)) \
+        .where(F.col("_kind") == 1)
+    live = F.col("_eff.op").isNotNull() & (clean_code(F.col("_eff.op")) != "D")
+    return eff.select("result_id", "student_id", F.col("_eff.update_id").alias("update_id"),
+                      F.when(live, F.col("_eff.sped")).alias("sped"),
+                      F.when(live, F.col("_eff.econ_disadv")).alias("econ_disadv"),
+                      F.when(live, F.col("_eff.ethnicity")).alias("ethnicity"),
+                      F.when(live, F.trim(F.col("_eff.home_language"))).alias("home_language"))
 
 
 def _live_latest(inp) -> DataFrame:
@@ -118,7 +131,6 @@ def fuzzy_student_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_language_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """English learners tested in `year` by home language and district, languages ranked per district."""
-    from pyspark.sql import Window
     inp = inputs(spark, data_dir)
     reps = representative(inp).where(F.col("test_year") == year).join(school_districts(inp), "school_id")
     lang = student_attributes(inp, ["home_language"]).select(

@@ -116,3 +116,45 @@ def test_fuzzy_matching_matches_brute_force(spark, tmp_path):
                     expect.add((a, b, ra[6], d))
     got = {tuple(r) for r in students.fuzzy_student_matching(spark, str(tmp_path)).collect()}
     assert expect and got == expect
+
+
+def test_status_at_test_date_matches_brute_force(spark, tmp_path):
+    import random
+
+    from proglens.plans import students
+    from proglens.sources.schemas import STUDENT_UPDATES, TEST_RESULTS
+    rng = random.Random(5)
+    day = dt.datetime(2019, 3, 1)
+    # Made-up feed and results: one student holds most rows; times collide
+    # on purpose, a feed row repeats, and some changes are deletes.
+    students_ = [1] * 8 + [2, 3]
+    updates, uid = [], 0
+    for _ in range(60):
+        uid += 1
+        sid = rng.choice(students_)
+        op = rng.choice(["I", "U", "U", "d "])
+        lang = None if op.strip().upper() == "D" else rng.choice([" Spanish", "somali ", "Arabic"])
+        updates.append((uid, sid, op, day + dt.timedelta(days=rng.randint(0, 20)), None, None, None, None, None,
+                        lang, rng.choice([True, False]), None, None))
+    updates.append(updates[3])
+    tests = []
+    for rid in range(1, 81):
+        sid = rng.choice(students_ + [4])
+        done = day + dt.timedelta(days=rng.randint(-2, 22))
+        row = {f.name: None for f in TEST_RESULTS.fields}
+        row.update(result_id=rid, student_id=sid, test_year=2019, completed_at=done, loaded_at=day,
+                   test_type="SUMMATIVE", score_status="SCORED", source_file="f")
+        tests.append(tuple(row[f.name] for f in TEST_RESULTS.fields))
+    spark.createDataFrame(updates, STUDENT_UPDATES).write.parquet(str(tmp_path / "student_updates.parquet"))
+    spark.createDataFrame(tests, TEST_RESULTS).write.parquet(str(tmp_path / "test_results.parquet"))
+    names = [f.name for f in TEST_RESULTS.fields]
+    expect = set()
+    for t in tests:
+        r = dict(zip(names, t))
+        before = [u for u in set(updates) if u[1] == r["student_id"] and u[3] <= r["completed_at"]]
+        eff = max(before, key=lambda u: (u[3], u[0]), default=None)
+        live = eff is not None and eff[2].strip().upper() != "D"
+        expect.add((r["result_id"], r["student_id"], eff[0] if eff else None, eff[10] if live else None, None, None,
+                    eff[9].strip() if live and eff[9] is not None else None))
+    got = {tuple(x) for x in students.status_at_test_date(spark, str(tmp_path)).collect()}
+    assert got == expect

@@ -17,9 +17,9 @@ from proglens.llm.words import mixed, utf8
 # Bytes of the leading digit.
 GRAM = 24
 # Texts that are stored and sorted together, in bytes; longer texts stand alone.
-PACK_BYTES = 16_000_000
+PACK_BYTES = 8_000_000
 # Suffixes that are hashed at once.
-SEGMENT = 4_000_000
+SEGMENT = 1_000_000
 # Keys that one task sorts at once, in bytes, and the least number of such parts.
 SORTED_BYTES, PARTS = 16_000_000, 256
 

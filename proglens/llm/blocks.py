@@ -6,21 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one bucket on each side of a block.
-BLOCK_ROWS = 1000
+# Rows of one bucket on each side of a block, and their bytes where these are known.
+BLOCK_ROWS, BLOCK_BYTES = 1000, 32_000_000
 
 
-def deal_blocks(rows: DataFrame, bucket: str, key: str) -> DataFrame:
+def deal_blocks(rows: DataFrame, bucket: str, key: str, size: Column | None = None) -> DataFrame:
     """Bring together the rows of each bucket with two rows or more, sorted by block.
 
-    A large bucket is cut into parts by a hash of `key`, and each two parts
-    meet in a block of their own, so no task holds a whole hot bucket. Adds
+    A large bucket (in rows, or in bytes if `size` gives those of a row) is cut
+    into parts by a hash of `key`, and each two parts meet in a block of their
+    own, so no task holds a whole hot bucket. Adds
     _part, _low and _high: a block (_low, _high) holds the parts of these numbers.
     """
-    parts = rows.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_parts"),
+    full = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.lit(0) if size is None else size) / BLOCK_BYTES)
+    parts = rows.groupBy(bucket).agg(F.ceil(full).cast("int").alias("_parts"),
                                      F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
     own = F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")
     return rows.join(parts, bucket).withColumn("_part", own) \

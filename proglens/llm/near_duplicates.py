@@ -18,7 +18,7 @@ from proglens.llm.words import SPACED, mixed, utf8, word_hashes
 # A pair at similarity 0.8 shares none of the bands once in 50,000 times; unrelated texts hardly ever share one.
 BANDS, ROWS = 36, 6
 # Signatures estimate similarity within 0.03 (one standard error); pairs this far below the threshold are not read in full.
-SLACK = 0.16
+SLACK = 0.13
 # Comparisons with one text that are made in one place.
 FOLLOWERS = 500
 
@@ -73,6 +73,14 @@ def _full_sets(size: int):
     return build
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    place = np.searchsorted(a, b)
+    both = int((a[np.minimum(place, len(a) - 1)] == b).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose full sets reach the similarity.
 
@@ -94,9 +102,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if b is None:
                     leader = own
                     continue
-                place = np.searchsorted(leader, own)
-                both = int((leader[np.minimum(place, len(leader) - 1)] == own).sum())
-                if 100 * both >= percent * (len(leader) + len(own) - both):
+                if _similar(leader, own, percent):
                     links.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -105,17 +111,26 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(compare, "a long, b long")
 
 
-def _likely_pairs(least: float):
+def _links_across(percent: int):
+    """Links between the groups that meet in a block, as many as it takes to join those that belong together."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, pairs in read_blocks(batches, "band"):
-            groups, nodes = table["component"].to_numpy(), table["node"].to_numpy()
+            groups, nodes = table["component"].to_numpy().copy(), table["node"].to_numpy()
             bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+            sets = [np.frombuffer(x, np.uint64) for x in table["items"].to_pylist()]
+            links = []
             for i in range(len(nodes) - 1):
                 others = np.flatnonzero(pairs[i] & (groups != groups[i]))
-                near = others[(bits[others] == bits[i]).mean(axis=1) >= least]
-                if len(near):
-                    a, b = np.minimum(nodes[near], nodes[i]), np.maximum(nodes[near], nodes[i])
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                alike = (bits[others] == bits[i]).mean(axis=1)
+                for at in np.argsort(-alike):
+                    j = others[at]
+                    if alike[at] < percent / 100 - SLACK:
+                        break
+                    if groups[i] != groups[j] and _similar(sets[i], sets[j], percent):
+                        links.append((nodes[i], nodes[j]))
+                        groups[groups == groups[j]] = groups[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
     return compare
 
 
@@ -131,8 +146,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Equal sets are folded into one. Sets that share a band are first compared
     with the smallest key they share one with. Where a band still holds several
-    groups afterwards, all pairs across these groups are compared by signature,
-    in blocks. Every link is confirmed on the full sets.
+    groups afterwards, all pairs across these groups are compared by signature
+    and then in full, in blocks that return only the links that join groups.
+    Every link is confirmed on the full sets.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     signed = scratch.store(docs.select(key, text).mapInArrow(
@@ -157,9 +173,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("_members")).where("_from < _to") \
         .groupBy("_members").agg(F.min("band").alias("band")).select("band")
     questions = placed.join(mixed_bands, "band", "left_semi") \
-        .join(first.select(F.col(key).alias("node"), "bits"), "node").select("band", "node", "component", "bits")
-    likely = deal_blocks(questions, "band", "node").mapInArrow(_likely_pairs(percent / 100 - SLACK), "a long, b long").distinct()
-    more = _confirm(scratch.store(likely, "likely"), sets, percent)
+        .join(first.select(F.col(key).alias("node"), "bits"), "node").join(sets, "node")
+    more = deal_blocks(questions, "band", "node", F.length("items")).mapInArrow(_links_across(percent), "a long, b long")
     groups = connected_components(links.unionByName(more), scratch, "final")
 
     rows = signed.select(key, "n", "print").join(equal.withColumnRenamed("node", "_first"), "print", "left") \

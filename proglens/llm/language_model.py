@@ -88,9 +88,10 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, key: str = "do
         targets.select(F.col(key).alias("_target")).where("_target IS NOT NULL").distinct(), F.col(key) == F.col("_target"), "left") \
         .select(key, text, F.col("_target").isNotNull().alias("_in"))
     sums = marked.select(text, "_in").mapInArrow(_count, "slot int, everything long, target long") \
-        .groupBy("slot").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toPandas()
+        .groupBy("slot").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toArrow()
     counts = np.zeros((2, WORDS + PAIRS), np.float32)
-    counts[0, sums["slot"]], counts[1, sums["slot"]] = sums["everything"], sums["target"]
+    slots = sums["slot"].to_numpy()
+    counts[0, slots], counts[1, slots] = sums["everything"].to_numpy(), sums["target"].to_numpy()
     sizes = counts[:, :WORDS].sum(axis=1, dtype=float)
     scales = [min(1.0, sizes[1 - i] / sizes[i]) if sizes.all() else 1.0 for i in (0, 1)]
     shared = docs.sparkSession.sparkContext.broadcast(counts)

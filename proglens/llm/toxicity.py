@@ -125,9 +125,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])], ["bucket", "clean", "toxic"])
 
     counts = training.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket") \
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     clean, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    clean[counts["bucket"]], toxic[counts["bucket"]] = counts["clean"], counts["toxic"]
+    used = counts["bucket"].to_numpy()
+    clean[used], toxic[used] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
     weights = _log_odds(toxic, clean) if toxic.any() and clean.any() else np.full(BUCKETS, -COST)
     decay = _decay(weights, clean)
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -51,6 +52,10 @@ class _Lengths(dict):
         return n
 
 
+# The cache outlives a task, as long as its worker process serves the same job.
+_workers: dict[str, _Lengths] = {}
+
+
 def _load(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task per core
     from tokenizers import Tokenizer
@@ -81,10 +86,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     tokenizer = _load(definition)
     lengths = {bytes(r[0]): len(tokenizer.encode(bytes(r[0]).decode(), add_special_tokens=False).ids) for r in common}
     model = docs.sparkSession.sparkContext.broadcast((lengths, definition))
+    job = uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, own = model.value
-        known = _Lengths(frequent, _load(own))
+        if job not in _workers:
+            frequent, own = model.value
+            _workers.clear()
+            _workers[job] = _Lengths(frequent, _load(own))
+        known = _workers[job]
         for batch in batches:
             sizes, tokens = [], []
             for value in utf8(batch.column(1)):

@@ -30,7 +30,7 @@ def parse_grade(c, kindergarten=VENDOR_KINDERGARTEN) -> Column:
     PK, UG, 13 and nulls give null.
     """
     g = clean_code(c)
-    number = F.when(g.rlike("^[0-9]{1,4}$"), g.try_cast("int"))
+    number = F.regexp_extract(g, "^0*([0-9]{1,2})$", 1).try_cast("int")
     return (F.when(g.isin(*kindergarten), F.lit(0))
             .when(number.between(0, 12), number))
 

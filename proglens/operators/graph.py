@@ -8,6 +8,8 @@ executor costs at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,24 @@ from proglens.sources.store import cut_lineage
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node id of its component (edges undirected).
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Each round a node takes the smallest label among itself and its
+    neighbours, then the label which the node of that name has itself. The
+    second step doubles the distance a label travels, so long chains need few
+    rounds. Ends when no label changes.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = cut_lineage(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(max_iter):
+    for i in count():
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        near = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        new = near.join(near.select(F.col("node").alias("label"), F.col("label").alias("_far")), "label") \
+            .select("node", F.col("_far").alias("label"))
         new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
@@ -43,7 +49,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-11, max_iter: int = 500) -> DataFrame:
+                      damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """Stationary scores s(v) = (1-d)/N + d * (sum_u s(u) w(u,v)/out(u) + dangling mass / N).
 
     Nodes are those on any edge. Dangling nodes (no out-edges) spread their
@@ -65,7 +71,7 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
     dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     stored = None
-    for i in range(max_iter):
+    for i in count():
         contrib = norm.join(ranks.select(F.col("node").alias("u"), "score"), "u") \
             .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 # Highest proficiency level of the summative test.
 TOP_LEVEL = 4
 
-# A cut score table has one band per year, grade and level; far below this.
-MAX_BAND_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `max_rows` rows.
-
-    The check reads at most max_rows + 1 rows. Above the bound the frame is
-    returned as is and Spark plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def cut_bands(cuts: DataFrame) -> DataFrame:
     """Distinct bands (test_year, grade, level, min_ss, max_ss); copies collapse."""
@@ -45,12 +31,11 @@ def check_bands(cuts: DataFrame) -> None:
 
 
 def band_table(cuts: DataFrame) -> DataFrame:
-    """The bands renamed for joining, broadcast when provably small."""
-    bands = cut_bands(cuts).select(
+    """The bands renamed for joining; Spark broadcasts them below its own size threshold."""
+    return cut_bands(cuts).select(
         F.col("test_year").alias("_cut_year"), F.col("grade").alias("_cut_grade"),
         F.col("level").alias("_cut_level"), F.col("min_ss").alias("_cut_min"),
         F.col("max_ss").alias("_cut_max"))
-    return bounded_broadcast(bands, MAX_BAND_ROWS)
 
 
 def with_level(df: DataFrame, cuts: DataFrame, year="test_year", grade="grade",
@@ -59,7 +44,7 @@ def with_level(df: DataFrame, cuts: DataFrame, year="test_year", grade="grade",
 
     `how="left"` keeps rows without a band (level null); `how="inner"` keeps
     only scores inside a band. The join is an equi-join on year and grade with
-    a range condition, against the broadcast band table.
+    a range condition, against the band table.
     """
     bands = band_table(cuts)
     cond = ((F.col(year) == F.col("_cut_year")) & (F.col(grade) == F.col("_cut_grade"))

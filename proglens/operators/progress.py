@@ -43,8 +43,8 @@ def summative_candidates(results: DataFrame, cuts: DataFrame,
 
     Keeps SUMMATIVE records with status SCORED (codes trimmed, any case), a
     student id, a grade 0-12 and an overall score inside a cut band of its
-    year and grade. `grade` becomes the parsed integer. `results` must hold
-    one row per result_id (see `score_records`).
+    year and grade. `grade` becomes the parsed integer. Copies of a result all
+    stay; `representative_records` picks among them.
     """
     cond = ((clean_code("test_type") == "SUMMATIVE") & (clean_code("score_status") == "SCORED")
             & F.col("student_id").isNotNull() & F.col("overall_ss").isNotNull())
@@ -63,13 +63,13 @@ def score_records(results: DataFrame) -> DataFrame:
 def representative_records(candidates: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """One record per student and year: latest completed_at (nulls last), then highest result_id.
 
-    Repeated copies of a result are identical in every ordering field, so
-    they count once. Candidates are hash-partitioned by student first: the
+    Of several copies of that result, the first to arrive counts. Candidates are hash-partitioned by student first: the
     pick (keyed by student and year) and any later per-student window reuse
     that one exchange. Retests are rare, so a map-side partial pick before a
     (student, year) exchange would save almost nothing.
     """
-    order = [F.col("completed_at").isNotNull(), F.col("completed_at"), F.col("result_id")]
+    arrived = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    order = [F.col("completed_at").isNotNull(), F.col("completed_at"), F.col("result_id"), -arrived]
     cols = [c for c in columns if c in candidates.columns]
     return pick_max(candidates.repartition("student_id"), ["student_id", "test_year"], order, cols)
 

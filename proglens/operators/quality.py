@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proglens.functions.codes import clean_code, parse_grade
-from proglens.operators.levels import bounded_broadcast, MAX_BAND_ROWS
 
 # Test types the vendor may deliver.
 TEST_TYPES = ("SUMMATIVE", "ALTERNATE", "INITIAL")
@@ -28,7 +27,7 @@ def standardize_and_validate(results: DataFrame, cuts: DataFrame) -> DataFrame:
     std = (results.withColumn("grade", parse_grade("grade"))
            .withColumn("test_type", clean_code("test_type"))
            .withColumn("score_status", clean_code("score_status")))
-    spans = bounded_broadcast(score_spans(cuts), MAX_BAND_ROWS)
+    spans = score_spans(cuts)
     joined = std.join(spans, (F.col("test_year") == F.col("_span_year"))
                       & (F.col("grade") == F.col("_span_grade")), "left")
     in_span = F.coalesce(F.col("overall_ss").between(F.col("_span_lo"), F.col("_span_hi")), F.lit(False))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,12 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def representative(inp: Inputs, require_school: bool = False) -> DataFrame:
-    """Representative record per student and year, with its level."""
-    records = progress.score_records(inp.test_results)
+    """Representative record per student and year, with its level.
+
+    Every delivered copy of a result is a candidate, so a re-delivery that
+    fills in a missing field counts.
+    """
+    records = inp.test_results.select(*progress.SCORE_COLUMNS)
     cand = progress.summative_candidates(records, inp.cut_scores, require_school)
     return progress.representative_records(cand)
 
@@ -54,8 +60,9 @@ def school_districts(inp: Inputs) -> DataFrame:
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a job writes `table` for the inputs in `data_dir`."""
-    name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
+    """Where a job writes `table` for the inputs in `data_dir`; every input path has a folder of its own."""
+    path = data_dir.rstrip("/")
+    name = f"{path.rsplit('/', 1)[-1] or 'data'}-{sha256(path.encode()).hexdigest()[:16]}"
     return f"{output_root(spark)}/{name}/{table}"
 
 

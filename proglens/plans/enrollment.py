@@ -38,9 +38,8 @@ def full_academic_year_students(spark: SparkSession, data_dir: str) -> DataFrame
 def school_at_test_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test record matched to the school where the student was enrolled on the test date."""
     inp = inputs(spark, data_dir)
-    recs = first_copy(inp.test_results.select("result_id", "student_id", "school_id", "test_year",
-                                              "completed_at", "loaded_at"))
-    recs = recs.where(F.col("student_id").isNotNull() & F.col("completed_at").isNotNull()) \
+    dated = inp.test_results.where(F.col("student_id").isNotNull() & F.col("completed_at").isNotNull())
+    recs = first_copy(dated.select("result_id", "student_id", "school_id", "test_year", "completed_at", "loaded_at")) \
         .withColumn("_day", F.to_date("completed_at"))
     enr = valid_enrollments(inp.enrollments).select(
         "student_id", F.col("school_year").alias("test_year"), "entry_date", "exit_date",

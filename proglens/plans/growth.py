@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proglens.operators import progress
 from proglens.operators.dedup import pick_min
-from proglens.operators.levels import MAX_BAND_ROWS, TOP_LEVEL, bounded_broadcast, cut_bands
+from proglens.operators.levels import TOP_LEVEL, cut_bands
 from proglens.operators.stats import midrank_percentile
 from proglens.plans.common import REPORT_YEAR, flags, inputs, representative, student_attributes
 from proglens.plans.indicator import school_indicator
@@ -47,16 +47,16 @@ def _risk_rows(inp) -> DataFrame:
     """Matched student-years with features known before the year's test.
 
     `needed` is the scale-score gain from last year's score to the lowest
-    score that counts as progress this year (next level up, or staying at the
-    top): it comes from the published cut table and last year's score only.
+    score that would count as progress (next level up, or staying at the top)
+    by last year's cut table: this year's may appear only with its results.
     """
     f = flags(inp).where(F.col("met").isNotNull())
     reps = representative(inp).select(
         "student_id", (F.col("test_year") + 1).alias("test_year"),
         *[F.col(f"{d}_ss").alias(f"prior_{d}") for d in ("listening", "speaking", "reading", "writing")])
-    bands = bounded_broadcast(cut_bands(inp.cut_scores).select(
-        F.col("test_year").alias("_y"), F.col("grade").alias("_g"), F.col("level").alias("_lv"),
-        F.col("min_ss").alias("_target")), MAX_BAND_ROWS)
+    bands = cut_bands(inp.cut_scores).select(
+        (F.col("test_year") + 1).alias("_y"), F.col("grade").alias("_g"), F.col("level").alias("_lv"),
+        F.col("min_ss").alias("_target"))
     target_level = F.least(F.col("prior_level") + 1, F.lit(TOP_LEVEL))
     attrs = student_attributes(inp, ["sped", "econ_disadv", "us_entry_date"]).select(
         "student_id", "sped", "econ_disadv", "us_entry_date")
@@ -87,8 +87,8 @@ def progress_risk_model(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     """Probability that each matched `year` student makes progress, learned from the two years before.
 
     Logistic regression (Spark ML, distributed training) on features known
-    before the test: the gain still needed to reach the next cut of this
-    year's published table, the prior scores and level, grade, disability and
+    before the test: the gain still needed to reach the next cut of last
+    year's table, the prior scores and level, grade, disability and
     economic status, and years in US schools.
     """
     checkpoint_dir(spark)

@@ -75,9 +75,8 @@ def school_moves(pairs: DataFrame) -> DataFrame:
 def retest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students with two or more distinct summative records in a year, and which record wins."""
     inp = inputs(spark, data_dir)
-    recs = first_copy(inp.test_results.where(clean_code("test_type") == "SUMMATIVE")
+    recs = first_copy(inp.test_results.where((clean_code("test_type") == "SUMMATIVE") & F.col("student_id").isNotNull())
                       .select("result_id", "student_id", "test_year", "score_status", "completed_at", "loaded_at"))
-    recs = recs.where(F.col("student_id").isNotNull())
     multi = recs.groupBy("student_id", "test_year").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(clean_code("score_status") == "SCORED").alias("n_scored"),

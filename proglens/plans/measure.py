@@ -22,9 +22,9 @@ def best_result_per_student_year(spark: SparkSession, data_dir: str) -> DataFram
 def assign_proficiency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct summative record with a score, banded into its cut-score level."""
     inp = inputs(spark, data_dir)
-    records = first_copy(inp.test_results.where(clean_code("test_type") == "SUMMATIVE"),
-                         ["test_year", "grade", "overall_ss", "overall_level"])
-    records = records.where(F.col("overall_ss").isNotNull()).withColumn("grade", parse_grade("grade"))
+    scored = inp.test_results.where((clean_code("test_type") == "SUMMATIVE") & F.col("overall_ss").isNotNull())
+    records = first_copy(scored, ["test_year", "grade", "overall_ss", "overall_level"]) \
+        .withColumn("grade", parse_grade("grade"))
     return with_level(records, inp.cut_scores).select(
         "result_id", "test_year", "grade", "overall_ss", "level",
         F.col("overall_level").alias("vendor_level"))

@@ -10,7 +10,8 @@ corrected AS (
            CASE WHEN dec.action = 'RESCORE' THEN dec.new_overall_ss ELSE raw.overall_ss END AS overall_ss,
            CASE WHEN dec.action = 'RESCORE' THEN dec.new_level ELSE raw.overall_level END AS overall_level),
          dec.correction_id IS NOT NULL AS corrected, dec.correction_id AS last_correction_id
-  FROM raw LEFT JOIN dec USING (result_id)
+  FROM (SELECT * FROM raw
+        QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1) raw LEFT JOIN dec USING (result_id)
 ),
 ind_reps AS (
   SELECT c.*, cuts.level FROM corrected c JOIN cuts

@@ -2,11 +2,10 @@
 cuts AS (SELECT DISTINCT test_year, grade, level, min_ss, max_ss FROM cut_scores),
 raw AS (
   SELECT *, CASE WHEN upper(trim(grade)) IN ('K', 'KN') THEN 0
-                 WHEN regexp_full_match(upper(trim(grade)), '[0-9]{1,4}')
+                 WHEN regexp_full_match(upper(trim(grade)), '[0-9]+')
                       AND TRY_CAST(upper(trim(grade)) AS INT) BETWEEN 0 AND 12
                  THEN TRY_CAST(upper(trim(grade)) AS INT) END AS g
   FROM test_results
-  QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1
 ),
 cand AS (
   SELECT raw.*, cuts.level FROM raw JOIN cuts
@@ -18,7 +17,7 @@ cand AS (
 reps AS (
   SELECT * EXCLUDE (grade), g AS grade FROM cand
   QUALIFY row_number() OVER (PARTITION BY student_id, test_year
-                             ORDER BY completed_at DESC NULLS LAST, result_id DESC) = 1
+                             ORDER BY completed_at DESC NULLS LAST, result_id DESC, loaded_at) = 1
 ),
 pairs AS (
   SELECT r.*, p.level AS prior_level, p.school_id AS prior_school_id, p.overall_ss AS prior_ss

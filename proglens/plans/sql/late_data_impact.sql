@@ -1,5 +1,6 @@
 WITH {reps}, {corr},
-raw_c AS (SELECT * FROM raw),
+raw_c AS (SELECT * FROM raw
+  QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
 f2 AS (SELECT *, CASE WHEN upper(trim(grade)) IN ('K', 'KN') THEN 0
                  WHEN regexp_full_match(upper(trim(grade)), '[0-9]{1,4}') AND TRY_CAST(upper(trim(grade)) AS INT) BETWEEN 0 AND 12
                  THEN TRY_CAST(upper(trim(grade)) AS INT) END AS g2

@@ -1,4 +1,5 @@
-WITH f AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
+WITH f AS (SELECT * FROM test_results WHERE student_id IS NOT NULL AND completed_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
 r AS (SELECT * FROM f WHERE student_id IS NOT NULL AND completed_at IS NOT NULL),
 e AS (SELECT DISTINCT * FROM enrollments WHERE entry_date IS NOT NULL AND (exit_date IS NULL OR exit_date >= entry_date)),
 m AS (SELECT r.result_id, e.school_id AS enrolled FROM r JOIN e ON e.student_id = r.student_id AND e.school_year = r.test_year

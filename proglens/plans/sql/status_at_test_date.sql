@@ -1,4 +1,5 @@
-WITH f AS (SELECT * FROM test_results QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
+WITH f AS (SELECT * FROM test_results WHERE student_id IS NOT NULL AND completed_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
 r AS (SELECT result_id, student_id, completed_at FROM f WHERE student_id IS NOT NULL AND completed_at IS NOT NULL),
 u AS (SELECT DISTINCT * FROM student_updates),
 m AS (SELECT r.result_id, u.* FROM r JOIN u ON u.student_id = r.student_id AND u.updated_at <= r.completed_at

@@ -42,8 +42,8 @@ def status_at_test_date(spark: SparkSession, data_dir: str) -> DataFrame:
     with every feed row of their student.
     """
     inp = inputs(spark, data_dir)
-    recs = first_copy(inp.test_results.select("result_id", "student_id", "completed_at", "loaded_at")) \
-        .where(F.col("student_id").isNotNull() & F.col("completed_at").isNotNull())
+    recs = first_copy(inp.test_results.where(F.col("student_id").isNotNull() & F.col("completed_at").isNotNull())
+                      .select("result_id", "student_id", "completed_at", "loaded_at"))
     feed = inp.student_updates.select(
         "student_id", "update_id", "updated_at", "op", "sped", "econ_disadv", "ethnicity", "home_language") \
         .dropDuplicates()

@@ -1,8 +1,7 @@
 """Writing job outputs as Parquet tables.
 
 Every write overwrites its target, so rerunning a job over the same inputs
-leaves the same table. Partitioned writes use dynamic partition overwrite:
-only the partitions present in the new data are replaced.
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -18,11 +17,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage: callers of the result never recompute the
     job that produced it.
     """
-    writer = df.write.mode("overwrite")
+    # Static: partitions that the new data lacks go too.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With its known schema, a table without rows can be read as well.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:

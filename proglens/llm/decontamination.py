@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from proglens.llm.words import ALNUM, mixed, split_words, utf8
 
+# Document words that are searched at once.
+SEARCHED_WORDS = 500_000
 # Benchmark text that is looked for at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 8_000_000
 
@@ -34,7 +36,8 @@ class _Windows:
         for item, ids in items:
             for at in range(max(1, len(ids) - length + 1)):
                 owners.setdefault(ids[at:at + length].tobytes(), set()).update([item] if item is not None else [])
-        self.groups = []   # (window length, place of the rarest word, words that open it, hashes, windows, owners)
+        # Window length, place of the rarest word, which words are the rarest, first and last of one, hashes, windows, owners.
+        self.groups = []
         filed: dict[tuple[int, int], list[bytes]] = {}
         for window in owners:
             ids = np.frombuffer(window, np.int32)
@@ -43,12 +46,13 @@ class _Windows:
             table = np.stack([np.frombuffer(w, np.int32) for w in windows])
             hashes = self._hash(table)
             order = np.argsort(hashes)
-            opens = np.zeros(len(counts), bool)
-            opens[table[:, place]] = True
-            self.groups.append((size, place, opens, hashes[order], table[order], [sorted(owners[windows[i]]) for i in order]))
+            roles = np.zeros((3, len(counts)), bool)
+            for role, column in zip(roles, (place, 0, size - 1), strict=True):
+                role[table[:, column]] = True
+            self.groups.append((size, place, roles, hashes[order], table[order], [sorted(owners[windows[i]]) for i in order]))
         self.opens = np.zeros(len(counts), bool)
         for group in self.groups:
-            self.opens |= group[2]
+            self.opens |= group[2][0]
 
     @staticmethod
     def _hash(table: np.ndarray) -> np.ndarray:
@@ -57,13 +61,17 @@ class _Windows:
             total = mixed(total * np.uint64(3) + column.astype(np.uint64))
         return total
 
-    def find(self, ids: np.ndarray) -> tuple[list[dict], list[str]]:
-        """Merged spans of words inside occurring windows, and the items they come from."""
+    def find(self, texts: list[np.ndarray]) -> tuple[list[list[dict]], list[list[str]]]:
+        """For each text the merged spans of words inside occurring windows, and the items these come from."""
+        # An unknown word between texts keeps windows from crossing over.
+        ids = np.concatenate([x for text in texts for x in (text, np.zeros(1, np.int32))])
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         anchors = np.flatnonzero(self.opens[ids])
-        covered, items = [], set()
-        for size, place, opens, hashes, table, owners in self.groups if len(anchors) else ():
-            starts = anchors[opens[ids[anchors]]] - place
+        covered, items = [np.empty((0, 2), np.int64)], [set() for _ in texts]
+        for size, place, (rarest, first, last), hashes, table, owners in self.groups:
+            starts = anchors[rarest[ids[anchors]]] - place
             starts = starts[(starts >= 0) & (starts <= len(ids) - size)]
+            starts = starts[first[ids[starts]] & last[ids[starts + size - 1]]]
             for some in np.array_split(starts, len(starts) // 500_000 + 1):
                 words = ids[some[:, None] + np.arange(size)]
                 own = self._hash(words)
@@ -71,16 +79,20 @@ class _Windows:
                 at[at == len(hashes)] = 0
                 hit = (hashes[at] == own) & (table[at] == words).all(axis=1)
                 covered.append(np.stack([some[hit], some[hit] + size], axis=1))
-                for i in np.unique(at[hit]):
-                    items.update(owners[i])
-        spans = np.concatenate(covered) if covered else np.empty((0, 2), np.int64)
-        if not len(spans):
-            return [], []
-        spans = spans[np.argsort(spans[:, 0], kind="stable")]
-        ends = np.maximum.accumulate(spans[:, 1])
-        first = np.flatnonzero(np.r_[True, spans[1:, 0] > ends[:-1]])
-        last = np.r_[first[1:] - 1, len(spans) - 1]
-        return [{"start": int(a), "end": int(b)} for a, b in zip(spans[first, 0], ends[last], strict=True)], sorted(items)
+                where = np.searchsorted(begins, some[hit], side="right") - 1
+                for text, window in np.unique(np.stack([where, at[hit]], axis=1), axis=0).tolist():
+                    items[text].update(owners[window])
+        spans: list[list[dict]] = [[] for _ in texts]
+        found = np.concatenate(covered)
+        if len(found):
+            found = found[np.argsort(found[:, 0], kind="stable")]
+            ends = np.maximum.accumulate(found[:, 1])
+            new = np.flatnonzero(np.r_[True, found[1:, 0] > ends[:-1]])
+            start, end = found[new, 0], ends[np.r_[new[1:] - 1, len(found) - 1]]
+            text = np.searchsorted(begins, start, side="right") - 1
+            for i, a, b in zip(text.tolist(), (start - begins[text]).tolist(), (end - begins[text]).tolist(), strict=True):
+                spans[i].append({"start": a, "end": b})
+        return spans, [sorted(x) for x in items]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -130,13 +142,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
         def match(batches: Iterator[pa.RecordBatch], known=known, windows=windows) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sizes, spans, hits = [], [], []
+                sizes, spans, hits, texts = [], [], [], []
                 for value in utf8(batch.column(1)):
-                    ids = _ids(value, known.value)
-                    where, which = windows.value.find(ids)
-                    sizes.append(len(ids))
-                    spans.append(where)
-                    hits.append(which)
+                    texts.append(_ids(value, known.value))
+                    sizes.append(len(texts[-1]))
+                    if len(sizes) == batch.num_rows or sum(map(len, texts)) > SEARCHED_WORDS:
+                        where, which = windows.value.find(texts)
+                        spans += where
+                        hits += which
+                        texts = []
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(sizes, pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),

@@ -15,8 +15,8 @@ from proglens.llm.words import split_words, utf8
 
 # Pre-tokens in the broadcast table, and those that one task reports as its most frequent.
 FREQUENT = 50_000
-# Counters and caches of a worker stay below this many pre-tokens.
-CACHED = 400_000
+# Pre-tokens that a task counts, and whose lengths a worker remembers, at once.
+COUNTED, CACHED = 400_000, 1_000_000
 # Longer pre-tokens are encoded each time, so that caches stay small.
 CACHED_BYTES = 64
 
@@ -28,8 +28,8 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in utf8(batch.column(0)):
             for words in split_words(text):
                 counts.update(words)
-                if len(counts) > CACHED:
-                    counts = Counter(dict(counts.most_common(CACHED // 2)))
+                if len(counts) > COUNTED:
+                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
     top = [(w, n) for w, n in counts.most_common(FREQUENT) if n > 1 and len(w) <= CACHED_BYTES]
     yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())],
                                      ["word", "n"])

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proglens.sources.store import cut_lineage
 
-def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int = 64) -> DataFrame:
+
+def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add `out`: the greatest `value` over rows with a strictly smaller `order` (null if none).
 
     Two-level scan: rows are range-partitioned on `order`; per-bucket maxima
     (one row per bucket) give each bucket the maximum of all earlier buckets,
     and a window inside each bucket adds the running maximum. No task sorts
-    more than one bucket.
+    more than one bucket. Without `buckets`, Spark's shuffle settings decide
+    their number.
     """
     per_key = df.groupBy(order).agg(F.max(value).alias("_key_max"))
-    ranged = per_key.repartitionByRange(buckets, order).withColumn("_bucket", F.spark_partition_id())
+    ranged = per_key.repartitionByRange(buckets, order) if buckets else per_key.repartitionByRange(order)
+    # Stored, since the bounds are sampled anew each time rows are partitioned and both uses must agree.
+    ranged = cut_lineage(ranged.withColumn("_bucket", F.spark_partition_id()))
     bounds = ranged.groupBy("_bucket").agg(F.max("_key_max").alias("_bucket_max"))
     earlier = bounds.select("_bucket", F.max("_bucket_max").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))

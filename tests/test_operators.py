@@ -200,3 +200,22 @@ def test_max_before_matches_brute_force(spark):
     for i, a, _ in rows:
         earlier = [v for _, b, v in rows if b < a]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_max_before_holds_without_shared_exchanges(spark):
+    """Many keys in many partitions, with each plan node run on its own."""
+    from proglens.operators.scan import max_before
+    n = 200_000
+    df = spark.range(n).selectExpr("id", "id * 7919 % 200003 AS arrival", "id * 7919 % 200003 AS v").repartition(16)
+    switches = ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled")
+    before = {name: spark.conf.get(name) for name in switches}
+    try:
+        for name in switches:
+            spark.conf.set(name, "false")
+        got = {r.id: r.m for r in max_before(df, "arrival", "v", "m").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # The value rises with the order, so each row sees the one just before it.
+    arrivals = sorted((i * 7919 % 200003, i) for i in range(n))
+    assert got == {i: before and before[0] for before, (_, i) in zip([None, *arrivals], arrivals)}

@@ -202,7 +202,11 @@ def school_performance_ratings(spark: SparkSession, data_dir: str, year: int = R
 
 
 def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Schools clustered (k-means on standardized level mix, progress rate and log size) into profiles."""
+    """Schools clustered (k-means on standardized level mix, progress rate and log size) into profiles.
+
+    A school without students matched to the year before has no progress rate.
+    It takes no part in the clustering, and its cluster and rate are null.
+    """
     checkpoint_dir(spark)
     inp = inputs(spark, data_dir)
     mix = level_mix(inp, year, min_records=1)
@@ -211,7 +215,7 @@ def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPO
     schools = inp.schools.select("school_id").distinct()
     feats = mix.join(schools, "school_id").join(rates, "school_id", "left").select(
         "school_id", "n", *[f"share_{lv}" for lv in range(1, 5)],
-        F.coalesce(F.col("rate_bp"), F.lit(0)).cast("double").alias("rate_bp"),
+        F.col("rate_bp").cast("double").alias("rate_bp"),
         F.log1p(F.col("n").cast("double")).alias("log_n"))
     feats = cut_lineage(feats)
     cols = [f"share_{lv}" for lv in range(1, 5)] + ["rate_bp", "log_n"]
@@ -219,7 +223,8 @@ def school_profile_clusters(spark: SparkSession, data_dir: str, year: int = REPO
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=PROFILE_CLUSTERS, seed=MODEL_SEED, featuresCol="features", predictionCol="cluster"),
-    ]).fit(feats)
-    out = model.transform(feats)
+    ]).fit(feats.where("rate_bp IS NOT NULL"))
+    out = model.transform(feats.where("rate_bp IS NOT NULL")).select(*feats.columns, "cluster") \
+        .unionByName(feats.where("rate_bp IS NULL").withColumn("cluster", F.lit(None).cast("int")))
     return out.select("school_id", "cluster", "n", *[f"share_{lv}" for lv in range(1, 5)],
                       F.col("rate_bp").cast("long").alias("rate_bp"))

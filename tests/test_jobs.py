@@ -188,3 +188,17 @@ def test_profile_clusters_cover_schools(spark, data_dir):
     out = growth.school_profile_clusters(spark, data_dir)
     assert out.select("school_id").distinct().count() == out.count() > 0
     assert set(r.cluster for r in out.collect()) <= set(range(growth.PROFILE_CLUSTERS))
+
+
+def test_schools_without_a_rate_get_no_profile(spark, data_dir, tmp_path):
+    for name in ("academic_results", "cut_scores", "enrollments", "schools", "score_corrections", "student_updates"):
+        os.symlink(os.path.join(data_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    results = spark.read.parquet(os.path.join(data_dir, "test_results.parquet"))
+    school = growth.school_profile_clusters(spark, data_dir).agg(F.min("school_id")).first()[0]
+    students = results.where((F.col("school_id") == school) & (F.col("test_year") == 2019)).select("student_id").distinct()
+    earlier = results.where("test_year < 2019").join(students, "student_id", "left_anti")
+    results.where("test_year >= 2019").unionByName(earlier.select(results.columns)) \
+        .write.parquet(str(tmp_path / "test_results.parquet"))
+    out = {r.school_id: r for r in growth.school_profile_clusters(spark, str(tmp_path)).collect()}
+    assert out[school].cluster is None and out[school].rate_bp is None and out[school].n > 0
+    assert all((r.cluster is None) == (r.rate_bp is None) for r in out.values())

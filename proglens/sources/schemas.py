@@ -57,6 +57,13 @@ SCORE_CORRECTIONS = _schema(
     ("corrected_at", TimestampNTZType()), ("reason", StringType()),
 )
 
+ACADEMIC_RESULTS = _schema(
+    ("academic_id", LongType()), ("student_id", LongType()), ("school_id", LongType()),
+    ("test_year", IntegerType()), ("grade", IntegerType()), ("subject", StringType()),
+    ("scale_score", IntegerType()), ("achievement_level", IntegerType()),
+    ("tested_on", DateType()), ("loaded_at", TimestampNTZType()),
+)
+
 # Order tables used by the stand-in runs of the indicator logic.
 ORDERS = _schema(
     ("o_orderkey", LongType()), ("o_custkey", LongType()), ("o_orderstatus", StringType()),
@@ -77,6 +84,7 @@ SCHEMAS = {
     "schools": SCHOOLS,
     "cut_scores": CUT_SCORES,
     "score_corrections": SCORE_CORRECTIONS,
+    "academic_results": ACADEMIC_RESULTS,
     "orders": ORDERS,
     "customer": CUSTOMER,
     "nation": NATION,

@@ -17,7 +17,7 @@ from proglens.operators.corrections import apply_corrections
 from proglens.operators.dedup import pick_max
 from proglens.operators.students import ATTRIBUTES, current_view
 from proglens.sources.schemas import SCORE_CORRECTIONS, STUDENT_UPDATES
-from proglens.streaming.sinks import read_batches, write_batch
+from proglens.streaming.sinks import compact, read_batches, write_batch
 
 
 def _start(df: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -57,12 +57,21 @@ def start_corrections_merge(spark: SparkSession, landing: str, results: DataFram
     return _start(deciders, handle, checkpoint, available_now)
 
 
-def corrected_results_table(spark: SparkSession, results: DataFrame, overlay_dir: str) -> DataFrame:
-    """Results with the newest decider of the overlay applied (same rules as the batch job)."""
+def latest_deciders(spark: SparkSession, overlay_dir: str) -> DataFrame:
+    """The deciding correction of every corrected result, across batches."""
     schema = StructType([f for f in SCORE_CORRECTIONS.fields if f.name in ["result_id", *DECIDER_COLS]])
     overlay = read_batches(spark, overlay_dir, schema)
-    latest = pick_max(overlay, ["result_id"], [F.col("corrected_at"), F.col("correction_id")], DECIDER_COLS)
-    return apply_corrections(results, latest).select(
+    return pick_max(overlay, ["result_id"], [F.col("corrected_at"), F.col("correction_id")], DECIDER_COLS)
+
+
+def compact_corrections(spark: SparkSession, overlay_dir: str) -> None:
+    """Replace the batches of the overlay by one table with a row per corrected result."""
+    compact(spark, overlay_dir, lambda: latest_deciders(spark, overlay_dir))
+
+
+def corrected_results_table(spark: SparkSession, results: DataFrame, overlay_dir: str) -> DataFrame:
+    """Results with the newest decider of the overlay applied (same rules as the batch job)."""
+    return apply_corrections(results, latest_deciders(spark, overlay_dir)).select(
         "result_id", "score_status", "overall_ss", "overall_level", "corrected", "last_correction_id")
 
 
@@ -79,10 +88,22 @@ def start_student_updates_merge(spark: SparkSession, landing: str, overlay_dir:
     return _start(latest, lambda batch, batch_id: write_batch(batch, overlay_dir, batch_id), checkpoint, available_now)
 
 
+def latest_changes(spark: SparkSession, overlay_dir: str) -> DataFrame:
+    """The newest change per student across batches, deletes included."""
+    overlay = read_batches(spark, overlay_dir, STUDENT_UPDATES)
+    return pick_max(overlay, ["student_id"], [F.col("updated_at"), F.col("update_id")], STUDENT_COLS)
+
+
+def compact_students(spark: SparkSession, overlay_dir: str) -> None:
+    """Replace the batches of student changes by one table with a row per student.
+
+    Deletes stay in it, so that an older change that arrives later brings no student back.
+    """
+    compact(spark, overlay_dir, lambda: latest_changes(spark, overlay_dir))
+
+
 def current_students_table(spark: SparkSession, overlay_dir: str) -> DataFrame:
     """Current students: newest change per student across batches, deletes removed."""
-    overlay = read_batches(spark, overlay_dir, STUDENT_UPDATES)
-    latest = pick_max(overlay, ["student_id"], [F.col("updated_at"), F.col("update_id")], STUDENT_COLS)
-    return current_view(latest).select(
+    return current_view(latest_changes(spark, overlay_dir)).select(
         "student_id", "updated_at", "first_name", "last_name", "birth_date", "home_language", "sped",
         "econ_disadv", "us_entry_date")

@@ -116,3 +116,41 @@ def test_student_merge_keeps_newest_and_deletes(spark, tmp_path):
     merges.start_student_updates_merge(spark, landing, f"{base}/ov", f"{base}/ck", files_per_batch=1).awaitTermination()
     got = [(r.student_id, r.home_language) for r in merges.current_students_table(spark, f"{base}/ov").collect()]
     assert got == [(7, "Spanish")]
+
+
+def test_compaction_keeps_rows_and_later_merges(spark, tmp_path):
+    from proglens.sources.schemas import STUDENT_UPDATES
+    from proglens.streaming.sinks import remove_replaced, write_batch
+    table = str(tmp_path / "students")
+
+    def write(batch_id, *changes):
+        rows = [(u, s, op, t, "Ana", "Diaz", None, "F", "X", lang, False, False, None) for u, s, op, t, lang in changes]
+        write_batch(spark.createDataFrame(rows, STUDENT_UPDATES), table, batch_id)
+
+    def current():
+        return sorted((r.student_id, r.home_language) for r in merges.current_students_table(spark, table).collect())
+
+    def folders():
+        return sorted(p.name for p in (tmp_path / "students").iterdir())
+
+    write(0, (2, 7, "U", T(2019, 2, 1), "spanish"), (4, 8, "D", T(2019, 3, 1), None))
+    write(1, (5, 9, "I", T(2019, 1, 1), "thai"))
+    merges.compact_students(spark, table)
+    merges.compact_students(spark, table)
+    assert current() == [(7, "Spanish"), (9, "Thai")]
+    assert spark.read.parquet(f"{table}/upto=1").count() == 3   # the delete of student 8 is kept
+    remove_replaced(spark, table)
+    assert folders() == ["upto=1"]
+
+    # A repeat, changes older than the stored ones, and a new one.
+    write(1, (5, 9, "I", T(2019, 1, 1), "thai"))
+    write(2, (1, 7, "I", T(2019, 1, 1), "english"), (3, 8, "I", T(2019, 1, 1), "x"), (6, 9, "U", T(2019, 4, 1), "lao"))
+    expected = [(7, "Spanish"), (9, "Lao")]
+    assert current() == expected
+    # A compaction that stopped before its end left files without a success marker.
+    merges.compact_students(spark, table)
+    (tmp_path / "students" / "upto=2" / "_SUCCESS").unlink()
+    assert current() == expected
+    merges.compact_students(spark, table)
+    remove_replaced(spark, table)
+    assert current() == expected and folders() == ["upto=2"]

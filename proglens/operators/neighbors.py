@@ -8,7 +8,9 @@ coordinates; a vector's candidates are the vectors in its own and the 26
 adjacent cells, which hold every vector within distance h. When at least k
 other points lie within h, the k nearest are among them. Vectors with fewer
 go to the next round with h doubled; once h covers the unit cube every vector
-is a candidate, so the answer is always exact.
+is a candidate, so the answer is always exact. The first width shrinks as the
+number of vectors grows, with k of them in an average cell, so that a vector's
+candidates stay as many.
 
 Each vector contributes only its k + 1 smallest member ids (ties in distance
 go to smaller ids, so no other member can make a top k), and each point's
@@ -26,6 +28,11 @@ from proglens.session import checkpoint_dir
 from proglens.sources.store import cut_lineage
 
 
+def first_width(n_vectors: int, n_dims: int, k: int) -> float:
+    """Cell width at which `n_vectors` spread over the unit cube put k into each cell."""
+    return min(1.0, (k / max(n_vectors, 1)) ** (1 / min(n_dims, 3)))
+
+
 def _within_width(vectors: DataFrame, dims: list[str], k: int, start_width: float) -> DataFrame:
     """Per query vector _q, every vector _v (itself included) within the width that gave it k other points.
 
@@ -64,7 +71,7 @@ def _within_width(vectors: DataFrame, dims: list[str], k: int, start_width: floa
     return found
 
 
-def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float = 0.05) -> DataFrame:
+def knn(points: DataFrame, key: str, dims: list[str], k: int) -> DataFrame:
     """Per point its k nearest other points: key, nbr_rank, neighbor_id, distance.
 
     Ties in distance go to the smaller neighbour key. Fewer than k rows when
@@ -79,7 +86,7 @@ def knn(points: DataFrame, key: str, dims: list[str], k: int, start_width: float
     by_id = Window.partitionBy("_vid").orderBy("_id")
     firsts = members.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= k + 1) \
         .select(F.col("_vid").alias("_v"), F.col("_id").alias("_nbr"))
-    cand = _within_width(vectors, dims, k, start_width).join(firsts, "_v")
+    cand = _within_width(vectors, dims, k, first_width(vectors.count(), len(dims), k)).join(firsts, "_v")
     by_dist = Window.partitionBy("_q").orderBy("distance", "_nbr")
     top = cand.withColumn("_r", F.row_number().over(by_dist)).where(F.col("_r") <= k + 1) \
         .select("_q", "_nbr", "distance")

@@ -219,3 +219,10 @@ def test_max_before_holds_without_shared_exchanges(spark):
     # The value rises with the order, so each row sees the one just before it.
     arrivals = sorted((i * 7919 % 200003, i) for i in range(n))
     assert got == {i: before and before[0] for before, (_, i) in zip([None, *arrivals], arrivals)}
+
+
+def test_peer_search_compares_as_many_vectors_at_any_size():
+    from proglens.operators.neighbors import first_width
+    for n in (3_000, 30_000, 3_000_000):
+        assert 4.9 < n * first_width(n, 4, 5) ** 3 < 5.1
+    assert first_width(0, 4, 5) == first_width(3, 4, 5) == 1.0

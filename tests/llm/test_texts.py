@@ -105,3 +105,39 @@ def test_language_scores_rank_unseen_target_texts_first(spark):
     assert min(got[i].difference for i in range(101, 200, 2)) > max(got[i].difference for i in range(100, 200, 2))
     assert got[200].difference == got[201].difference == 0 and got[200].target_loss is None
     assert language_model.cross_entropy_difference(docs.limit(0), targets).count() == 0
+
+
+def test_language_scores_equal_models_of_all_words(spark, monkeypatch):
+    from collections import Counter
+    from math import log
+    # More distinct pairs than a table of a million counters can tell apart, in several buckets.
+    monkeypatch.setattr(language_model, "BUCKET_WORDS", 300_000)
+    texts = {i: [f"w{(i * 7919 + j * j * 31) % 600_011}" for j in range(3000)] + ["and", "so", "on"] * (i % 5) for i in range(500)}
+    texts |= {500: ["and"], 501: []}
+    targets = set(range(0, 500, 3))
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for i, own in texts.items():
+        for model in (0, 1) if i in targets else (0,):
+            words[model].update(own)
+            pairs[model].update(zip([None, *own], own))
+    total = [sum(w.values()) for w in words]
+
+    def loss(i, model):
+        own, held = texts[i], model == 0 or i in targets
+        single, double = Counter(own if held else []), Counter(zip([None, *own], own) if held else [])
+        scale = min(1, total[1 - model] / total[model])
+        size = (total[model] - len(own) * held) * scale
+        lost = 0
+        for before, word in zip([None, *own], own):
+            context = size if before is None else (words[model][before] - single[before]) * scale
+            alone = ((words[model][word] - single[word]) * scale + 1) / (size + len(words[0]))
+            lost -= log(((pairs[model][before, word] - double[before, word]) * scale + 20 * alone) / (context + 20))
+        return lost / len(own)
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in language_model.cross_entropy_difference(
+        docs, spark.createDataFrame([(i,) for i in targets], "doc_id long")).collect()}
+    assert {i: r.n_words for i, r in got.items()} == {i: len(t) for i, t in texts.items()}
+    for i in [*range(0, 500, 25), 499, 500]:
+        assert (got[i].background_loss, got[i].target_loss) == pytest.approx((loss(i, 0), loss(i, 1)))
+        assert got[i].background_loss > 0 and got[i].target_loss > 0

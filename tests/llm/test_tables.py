@@ -28,6 +28,26 @@ def test_mix_stays_within_a_block_of_every_weight(spark):
     assert mixing.mix_sources(empty, mixing.tempered_weights(empty)).count() == 0
 
 
+def test_every_source_of_a_long_tail_keeps_its_share(spark):
+    sizes = {f"big{i}": 100 for i in range(99)} | {f"small{i}": 81 for i in range(150)} | {f"tiny{i}": 4 for i in range(60)} | {None: 81}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string").repartition(4)
+    weights = mixing.tempered_weights(docs)
+    total = sum(n ** 0.5 for n in sizes.values())
+    assert weights[mixing.REST] == pytest.approx(1000 * (151 * 9 + 60 * 2) / total, abs=1)
+    assert sum(weights.values()) == 1000
+    got = mixing.mix_sources(docs, weights, block_rows=1).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(rows)))
+    assert len({r.position for r in got}) == len(rows)
+    # Until the first sources run out, and also after the tiny ones have.
+    lane = [r for r in got if r.lane == mixing.REST]
+    for end in (1400, 7000):
+        done = Counter(r.source for r in lane if r.block < end)
+        for name, n in sizes.items():
+            if name is None or name[0] == "s":
+                assert done[name] == pytest.approx(end * 9 / (151 * 9 + 60 * 2), rel=0.15, abs=2)
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rnd = np.random.default_rng(5)
     rows = []

@@ -1,9 +1,9 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix, shard.
 
 Every stage takes (spark, docs, data_dir) and returns what it keeps; data_dir
-holds the `labels` and `benchmark` tables that some stages read. Rows with a null
-doc_id are kept by the filters; of rows that repeat a doc_id one stays. An empty
-table passes through all stages.
+holds the `labels` and `benchmark` tables that some stages read. Rows are judged
+by their texts, also where a doc_id is null or repeated. An empty table passes
+through all stages.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from proglens.sources.tables import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored number of their own (_row), by which a verdict finds its row whatever the doc_id."""
+    return Scratch(spark, "rows").store(docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents less likely toxic than not, by a model of the labelled ones."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
@@ -25,12 +30,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group linked by a similarity of 0.8 on five-word shingles."""
-    docs = docs.select(COLUMNS)
-    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
-    groups = near_duplicates.near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    """The document with the lowest doc_id of each group linked by a similarity of 0.8 on five-word shingles."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(rows, "_row").select("_row", "component_id")
+    members = groups.join(groups.where("_row != component_id").select("component_id").distinct(), "component_id", "left_semi") \
+        .join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first"))
+    others = members.join(first, "component_id").where("_row != _first").select("_row")
+    return rows.join(others, "_row", "left_anti").select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -165,3 +165,11 @@ def test_pipeline_stages(spark, tmp_path, rows):
     assert len(ids) == len(set(ids)) and 9000 not in ids
     if rows:
         assert None in ids and len(ids) > 60
+
+
+def test_texts_that_share_an_id_are_no_duplicates(spark):
+    import corpus_pipeline
+    texts = ["one made up text about rivers and hills", "another text on quite different matters", "a third one that tells of neither"]
+    rows = [(7, t, "en", "a", 1) for t in texts] + [(3, texts[0], "en", "a", 1)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(3, texts[0]), (7, texts[1]), (7, texts[2])])

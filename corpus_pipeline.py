@@ -42,9 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of ten words or more from a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")), length=10)
-    leaks = found.where(F.exists("spans", lambda s: s["end"] - s["start"] >= 10)).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(COLUMNS)
+    rows = _numbered(spark, docs)
+    found = decontamination.find_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), "_row", length=10)
+    leaks = found.where(F.exists("spans", lambda s: s["end"] - s["start"] >= 10)).select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -173,3 +173,13 @@ def test_texts_that_share_an_id_are_no_duplicates(spark):
     rows = [(7, t, "en", "a", 1) for t in texts] + [(3, texts[0], "en", "a", 1)]
     got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
     assert sorted((r.doc_id, r.text) for r in got) == sorted([(3, texts[0]), (7, texts[1]), (7, texts[2])])
+
+
+def test_rows_without_an_id_are_filtered_too(spark, tmp_path):
+    import corpus_pipeline
+    item = "the rain in this made up town falls mostly on the old tin roofs"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["a made up text without an id", "a made up text without an id", f"before {item} after"]
+    docs = spark.createDataFrame([(None, t, "en", "a", 1) for t in texts], SCHEMA).repartition(3)
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()) == texts[1:]
+    assert [r.text for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()] == texts[:2]

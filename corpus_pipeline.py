@@ -16,6 +16,9 @@ from proglens.llm.scratch import Scratch
 from proglens.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# A benchmark item of a few words is a leak if words in random order would hold it less often than this in the whole
+# corpus. Names and set phrases are far more frequent than in random order, so the bound is low.
+CHANCE = 1e-9
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -41,10 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of ten words or more from a benchmark item."""
+    """Documents without ten consecutive words of a benchmark item, or a whole shorter item that chance does not explain."""
     rows = _numbered(spark, docs)
-    found = decontamination.find_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), "_row", length=10)
-    leaks = found.where(F.exists("spans", lambda s: s["end"] - s["start"] >= 10)).select("_row")
+    found = decontamination.find_passages(rows, spark.read.parquet(table_path(data_dir, "benchmark")), "_row", length=10,
+                                          by_chance=CHANCE)
+    leaks = found.where(F.size("spans") > 0).select("_row")
     return rows.join(leaks, "_row", "left_anti").select(COLUMNS)
 
 

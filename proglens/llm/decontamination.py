@@ -96,12 +96,14 @@ class _Windows:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                  item_text: str = "text", length: int = 10) -> DataFrame:
+                  item_text: str = "text", length: int = 10, by_chance: float | None = None) -> DataFrame:
     """Return key, n_words, spans (start and end word of each covered stretch) and items (ids as strings) per document.
 
     Words are runs of letters a-z (A-Z lower-cased), digits and non-ASCII
     characters. A window is `length` consecutive words of an item; a shorter
     item is one window, an item without words none. Null texts have no words.
+    With `by_chance`, a shorter item is looked for only if documents of the same
+    words in random order would hold it fewer times than that.
     Items with a null id are looked for, but can't be named. `key` is unique;
     rows that share one are reported as one document.
 
@@ -138,6 +140,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         counts = np.zeros(len(vocabulary) + 1, np.int64)
         for row in docs.select(text).mapInArrow(frequencies, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
             counts[row["id"]] = row["n"]
+        if by_chance is not None:
+            share = counts / max(counts.sum(), 1)
+            numbered = [(i, ids) for i, ids in numbered if len(ids) >= length or share[ids].prod() * counts.sum() < by_chance]
         windows = spark.sparkContext.broadcast(_Windows(numbered, counts, length))
 
         def match(batches: Iterator[pa.RecordBatch], known=known, windows=windows) -> Iterator[pa.RecordBatch]:

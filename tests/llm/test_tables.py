@@ -183,3 +183,13 @@ def test_rows_without_an_id_are_filtered_too(spark, tmp_path):
     docs = spark.createDataFrame([(None, t, "en", "a", 1) for t in texts], SCHEMA).repartition(3)
     assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()) == texts[1:]
     assert [r.text for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()] == texts[:2]
+
+
+def test_short_benchmark_items_leak_unless_by_chance(spark, tmp_path):
+    import corpus_pipeline
+    rnd = random.Random(8)
+    item = "which pewter heron guards mossy lantern quay"
+    spark.createDataFrame([(1, item), (2, "w1 w2")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(20)], k=200)) for _ in range(50)] + [f"w3 {item} w4"]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()) == list(range(50))

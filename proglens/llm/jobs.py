@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proglens.llm import (
-    decontamination, language_model, mixing, near_duplicates, near_vectors, repeats, sharding, token_counts, toxicity, url_rules,
+    alignment, decontamination, language_model, mixing, near_duplicates, near_vectors, repeats, secrets, sharding, token_counts, toxicity,
+    url_rules, whitening,
 )
+from proglens.llm.scratch import Scratch
 from proglens.sources.tables import table_path
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -95,3 +97,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+        digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, a row for each component."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials and keys, with a digest of those of the three basic kinds."""
+    found = secrets.scan_versions(_table(spark, data_dir, "documents").select("doc_id", "text"), Scratch(spark, "ledger").path("scanned"))
+    basic = [r.kind for r in (secrets.ASSIGNED, secrets.ACCESS_KEY, secrets.HEXADECIMAL)]
+    of = lambda *kinds: F.filter("findings", lambda f: f["kind"].isin(*kinds))
+    spans = lambda hits: F.array_join(F.transform(hits, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+        F.sha2(spans(of(*basic)), 256).alias("base_sha256"), spans(F.col("findings")).alias("spans"))

@@ -13,9 +13,7 @@ from pyspark.sql import types as T
 
 from proglens.llm.words import ALNUM, utf8, word_hashes
 
-# Words share this many counters by hash, so the model has one size for any vocabulary.
-BUCKETS = 2**18
-# Labelled documents that the model is fitted on, the lowest by a hash of their key.
+# Labelled documents that the model is fitted on, the lowest by a hash of their key. Their words bound the model's size.
 TRAINING_ROWS = 50_000
 # Weight of the Dirichlet prior against the training text; standard errors taken off each log-odds; cost of each word.
 PRIOR, CAUTION, COST = 0.05, 1.64, 0.25
@@ -25,12 +23,22 @@ SIGNIFICANT = 0.01
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray   # score of each word bucket
+    words: np.ndarray     # sorted hashes of the words that tell toxic from clean text
+    weights: np.ndarray   # their scores; every other word, met in training or not, scores -COST
     decay: float          # extreme-value parameters: clean text of n words holds
     rate: float           # rate * n * exp(-decay * s) segments that score s or more
     bias: float           # logistic calibration of a document's evidence
     slope: float
 
+    @property
+    def informed(self) -> bool:
+        """Whether the labels told anything, so that scores differ between documents."""
+        return self.slope > 0 and len(self.words) > 0
+
+    def scores(self, text: bytes) -> np.ndarray:
+        """The score of each word of a text, in order."""
+        return _scores(text, self.words, self.weights)
+
     def evidence(self, words: int, scores: np.ndarray) -> float:
         """How far the segments exceed what chance gives, summed on a log scale."""
         return float(np.maximum(0.0, self.decay * scores - np.log(max(self.rate * words, 1e-300))).sum())
@@ -39,8 +47,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.bias + self.slope * np.log1p(evidence)))))
 
 
-def _buckets(text: bytes) -> np.ndarray:
-    return (word_hashes(text, ALNUM) % np.uint64(BUCKETS)).astype(np.int64)
+def _scores(text: bytes, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    own = word_hashes(text, ALNUM)
+    if not len(words):
+        return np.full(len(own), -COST)
+    at = np.minimum(np.searchsorted(words, own), len(words) - 1)
+    return np.where(words[at] == own, weights[at], -COST)
 
 
 def top_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -117,29 +129,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     training = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
+            found: tuple[list, list] = ([], [])
             for value, toxic in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                seen[int(toxic > 0), np.unique(_buckets(value))] += 1
-        used = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])], ["bucket", "clean", "toxic"])
-
-    counts = training.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket") \
+                found[toxic > 0].append(np.unique(word_hashes(value, ALNUM)))
+            for toxic, texts in enumerate(found):
+                if texts:
+                    words, n = np.unique(np.concatenate(texts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n * (not toxic)), pa.array(n * toxic)],
+                                                     ["word", "clean", "toxic"])
+
+    counts = training.mapInArrow(count, "word long, clean long, toxic long").groupBy("word") \
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
-    clean, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    used = counts["bucket"].to_numpy()
-    clean[used], toxic[used] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
-    weights = _log_odds(toxic, clean) if toxic.any() and clean.any() else np.full(BUCKETS, -COST)
+    words, clean, toxic = (counts[c].to_numpy() for c in ("word", "clean", "toxic"))
+    order = np.argsort(words.view(np.uint64))
+    words, clean, toxic = words.view(np.uint64)[order], clean[order].astype(float), toxic[order].astype(float)
+    weights = _log_odds(toxic, clean) if toxic.any() and clean.any() else np.full(len(words), -COST)
     decay = _decay(weights, clean)
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    telling = weights != -COST
+    words, weights = words[telling], weights[telling]
+    shared = docs.sparkSession.sparkContext.broadcast((words, weights))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, scores = [], []
             for value in utf8(batch.column(0)):
-                own = shared.value[_buckets(value)]
+                own = _scores(value, *shared.value)
                 sizes.append(len(own))
-                scores.append([s for _, _, s in top_segments(own.astype(float))])
+                scores.append([s for _, _, s in top_segments(own)])
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sizes, pa.int64()), pa.array(scores, pa.list_(pa.float64()))],
                                              ["toxic", "words", "scores"])
 
@@ -153,7 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     bins = found.groupBy(F.round(F.log1p(over), 2).alias("x")).agg(F.avg("toxic").alias("y"), F.count(F.lit(1)).alias("n")).toPandas()
     found.unpersist()
     bias, slope = _logistic(*(bins[c].to_numpy(float) for c in "xyn"))
-    return ToxicityModel(weights.astype(np.float32), decay, rate, bias, slope)
+    return ToxicityModel(words, weights, decay, rate, bias, slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -173,7 +190,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         for batch in batches:
             scores, passages = [], []
             for value in utf8(batch.column(batch.schema.get_field_index(text))):
-                weights = own.weights[_buckets(value)].astype(float)
+                weights = own.scores(value)
                 found = top_segments(weights)
                 scores.append(own.probability(own.evidence(len(weights), np.array([s for _, _, s in found]))))
                 chance = [own.rate * len(weights) * float(np.exp(-own.decay * s)) for _, _, s in found]

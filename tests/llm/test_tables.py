@@ -193,3 +193,32 @@ def test_short_benchmark_items_leak_unless_by_chance(spark, tmp_path):
     texts = [" ".join(rnd.choices([f"w{i}" for i in range(20)], k=200)) for _ in range(50)] + [f"w3 {item} w4"]
     docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()) == list(range(50))
+
+
+def test_no_document_goes_if_the_labels_tell_nothing(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, f"harmless text {i}", "en", "a", 1) for i in range(40)], SCHEMA)
+    for folder, labels in (("none", []), ("toxic", [(i, 1) for i in range(9)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{folder}").count() == 40
+
+
+def test_words_outside_the_training_texts_are_neutral(spark):
+    """Made-up words; 'bad' words stand for toxic ones."""
+    docs = spark.createDataFrame([(i, "good day " * 9 + ("bad worse " * 9 if i % 2 else "")) for i in range(80)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int"))
+    assert (model.scores(b" ".join(b"unseen%d" % i for i in range(5000))) == -toxicity.COST).all()
+    assert (model.scores(b"Bad worse") > 0).all()
+
+
+def test_working_tables_go_once_their_result_is_stored(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, f"text {i} " * 9, "en", "a", 1) for i in range(9)], SCHEMA)
+    corpus_pipeline._release(docs)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert corpus_pipeline._working.folders
+    corpus_pipeline._release(kept)   # still reads them
+    assert kept.count() == 9 and corpus_pipeline._working.folders
+    kept.write.parquet(f"{tmp_path}/kept")
+    corpus_pipeline._release(spark.read.parquet(f"{tmp_path}/kept"))
+    assert not corpus_pipeline._working.folders

@@ -8,12 +8,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proglens.operators import progress
 from proglens.operators.dedup import pick_min
 from proglens.operators.levels import TOP_LEVEL, cut_bands
+from proglens.operators.quantile_regression import fit_quantiles
 from proglens.operators.stats import midrank_percentile
 from proglens.plans.common import REPORT_YEAR, flags, inputs, representative, student_attributes
 from proglens.plans.indicator import school_indicator
@@ -22,7 +23,13 @@ from proglens.session import checkpoint_dir
 from proglens.sources.store import cut_lineage
 
 MODEL_SEED = 7
-# Width of the prior-score bins that define growth peers.
+# Earlier years whose scores count for a growth percentile, and students needed to fit more than one of them.
+HISTORY_YEARS, COHORT_ROWS = 3, 200
+# Standardized scores at which the effect of last year's score may change.
+GROWTH_BENDS = (-1.0, 0.0, 1.0)
+# Quantiles that are fitted; percentiles between them are interpolated.
+GROWTH_TAUS = (0.01, *(i / 20 for i in range(1, 20)), 0.99)
+# Width of the prior-score bins that define peers in the schools' growth summary.
 GROWTH_BIN = 10
 # Years an English learner is given to reach the top level, by starting level.
 YEARS_TO_PROFICIENCY = {1: 5, 2: 4, 3: 3, 4: 0}
@@ -106,7 +113,12 @@ def progress_risk_model(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 
 
 def growth_percentiles(inp) -> DataFrame:
-    """Growth percentile of every matched student-year, with the school of the current record."""
+    """Growth percentile of every matched student-year among students with nearly the same prior score.
+
+    Peers share the year, grade and a GROWTH_BIN-point bin of the prior-year score; the
+    percentile is the mid-rank of the current score among them. It needs no model, so the
+    published school medians can be recomputed by hand.
+    """
     pairs = flags(inp).where(F.col("prior_overall_ss").isNotNull()) \
         .withColumn("prior_bin", (F.floor(F.col("prior_overall_ss") / GROWTH_BIN) * GROWTH_BIN).cast("int"))
     ranked = midrank_percentile(pairs, ["test_year", "grade", "prior_bin"], "overall_ss")
@@ -116,15 +128,58 @@ def growth_percentiles(inp) -> DataFrame:
                          sgp.cast("int").alias("sgp"))
 
 
+def _score_histories(inp) -> DataFrame:
+    """Every representative record with up to HISTORY_YEARS scores of the years right before it, all standardized.
+
+    A score counts by its distance from the mean of its year and grade. `cohort` numbers the
+    records that are fitted together: same year, grade and length of history. Where fewer
+    than COHORT_ROWS share a longer history, only the last year's score is used.
+    """
+    reps = representative(inp).select("student_id", "test_year", "grade", "overall_ss")
+    norms = reps.groupBy("test_year", "grade").agg(F.avg("overall_ss").alias("_mean"), F.stddev_pop("overall_ss").alias("_sd"))
+    z = F.when(F.col("_sd") > 0, (F.col("overall_ss") - F.col("_mean")) / F.col("_sd")).otherwise(0.0)
+    rows = reps.join(norms, ["test_year", "grade"]).withColumn("z", z)
+    timeline = Window.partitionBy("student_id").orderBy("test_year")
+    priors = F.array(*[F.when(F.lag("test_year", k).over(timeline) == F.col("test_year") - k, F.lag("z", k).over(timeline))
+                       for k in range(1, HISTORY_YEARS + 1)])
+    known = F.array_position(F.transform(F.array_append("_priors", None), lambda p: p.isNull()), True) - 1
+    rows = rows.withColumn("_priors", priors).withColumn("prior_ss", F.lag("overall_ss").over(timeline)) \
+        .withColumn("n_priors", known.cast("int")).where("n_priors > 0")
+    crowd = rows.groupBy("test_year", "grade", "n_priors").agg((F.count(F.lit(1)) >= COHORT_ROWS).alias("_enough"))
+    rows = rows.join(crowd, ["test_year", "grade", "n_priors"]).withColumn("n_priors", F.when(F.col("_enough"), F.col("n_priors")).otherwise(1))
+    used = F.transform("_priors", lambda p, i: F.when(i < F.col("n_priors"), p).otherwise(0.0))
+    # The line of last year's score bends at some points, so that students at both ends have fitting peers.
+    bends = [F.greatest(F.lit(0.0), F.get(used, F.lit(0)) - bend) for bend in GROWTH_BENDS]
+    features = F.concat(F.array(F.lit(1.0)), used, F.array(*bends))
+    cohort = (F.col("test_year") * 100 + F.col("grade")) * 10 + F.col("n_priors")
+    return rows.select("student_id", "test_year", "grade", "n_priors", "prior_ss", "overall_ss", "z", features.alias("x"), cohort.alias("cohort"))
+
+
 def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth percentile (1-99) of each student's score among students with a similar prior score.
+    """Growth percentile (1-99) of each student's score among students with the same score history.
 
-    Peers share the year, grade and a GROWTH_BIN-point bin of the prior-year
-    score; the percentile is the mid-rank of the current score among them.
-    A conditional-percentile reading of growth that needs no regression.
+    The scores of up to HISTORY_YEARS years right before count. For every year, grade and
+    length of history, quantile regression predicts GROWTH_TAUS of this year's score from
+    the earlier ones; a student's percentile lies between the two
+    predictions around their own score. n_peers students were fitted together. Students
+    without a score in the year before have no growth and no row.
     """
-    return growth_percentiles(inputs(spark, data_dir)).select(
-        "student_id", "test_year", "grade", "prior_ss", "overall_ss", "n_peers", "sgp")
+    rows = cut_lineage(_score_histories(inputs(spark, data_dir)))
+    found = fit_quantiles(rows, GROWTH_TAUS, target="z")
+    lines = spark.createDataFrame([(c, b.tolist()) for c, b in found.items()], "cohort int, _lines array<array<double>>")
+    sizes = rows.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_peers"))
+    predicted = F.array_sort(F.transform("_lines", lambda line: F.aggregate(
+        F.zip_with(line, "x", lambda b, x: b * x), F.lit(0.0), lambda a, v: a + v)))
+    taus = F.array(*[F.lit(t) for t in (0.0, *GROWTH_TAUS, 1.0)])
+    below = F.size(F.filter("_at", lambda q: q <= F.col("z")))
+    low, high = F.get("_at", F.col("_below") - 1), F.get("_at", F.col("_below"))
+    share = F.when(low.isNull() | high.isNull(), 0.5).otherwise((F.col("z") - low) / (high - low))
+    tau = F.get(taus, F.col("_below")) + share * (F.get(taus, F.col("_below") + 1) - F.get(taus, F.col("_below")))
+    # As many cohorts as years, grades and lengths of history, so both tables are small.
+    return rows.join(F.broadcast(lines), "cohort").join(F.broadcast(sizes), "cohort") \
+        .withColumn("_at", predicted).withColumn("_below", below).select(
+            "student_id", "test_year", "grade", "n_priors", "prior_ss", "overall_ss", "n_peers",
+            F.greatest(F.lit(1), F.least(F.lit(99), F.round(tau * 100))).cast("int").alias("sgp"))
 
 
 def school_growth_summary(spark: SparkSession, data_dir: str, min_n: int = progress.MIN_N) -> DataFrame:

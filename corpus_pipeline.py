@@ -8,11 +8,15 @@ through all stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from threading import local
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proglens.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from proglens.llm.scratch import Scratch
+from proglens.llm.scratch import Scratch, folders_made
 from proglens.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -21,17 +25,40 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 CHANCE = 1e-9
 
 
+_working = local()   # .folders: working tables of the stages before, in this thread
+
+
+def _release(docs: DataFrame) -> None:
+    """Delete working tables of earlier stages that `docs` no longer reads, which is once their result is stored."""
+    _working.folders = [f for f in getattr(_working, "folders", []) if not f.delete(docs)]
+
+
+def _stage(work: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        _release(docs)
+        with folders_made() as made:
+            kept = work(spark, docs, data_dir)
+        _working.folders += made
+        return kept
+    return run_stage
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with a stored number of their own (_row), by which a verdict finds its row whatever the doc_id."""
     return Scratch(spark, "rows").store(docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents less likely toxic than not, by a model of the labelled ones."""
+    """Documents less likely toxic than not, by a model of the labelled ones; all, if the labels tell nothing."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    if not model.informed:
+        return docs.select(COLUMNS)
     return toxicity.score_toxicity(docs.select(COLUMNS), model).where("score < 0.5").select(COLUMNS)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the lowest doc_id of each group linked by a similarity of 0.8 on five-word shingles."""
     rows = _numbered(spark, docs)
@@ -43,6 +70,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.join(others, "_row", "left_anti").select(COLUMNS)
 
 
+@_stage
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without ten consecutive words of a benchmark item, or a whole shorter item that chance does not explain."""
     rows = _numbered(spark, docs)
@@ -52,11 +80,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return rows.join(leaks, "_row", "left_anti").select(COLUMNS)
 
 
+@_stage
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, written in an order that keeps the target weights of their sources."""
     return mixing.mix_sources(docs.select(COLUMNS), mixing.tempered_weights(docs), block_rows=1).select(COLUMNS)
 
 
+@_stage
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """16 shards of near-equal bytes, each a stretch of the mix as stored; adds shard and slot.
 
@@ -87,4 +117,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         docs = scratch.store(stage(spark, docs, data_dir), str(number))
         if number:
             scratch.drop(str(number - 1))
+    _release(docs)
     return docs

@@ -124,8 +124,8 @@ def test_approx_quantiles_rank_bounds(spark, data_dir):
 def test_audit_sample_sizes_and_membership(spark, data_dir):
     sample = monitoring.audit_sample(spark, data_dir)
     again = monitoring.audit_sample(spark, data_dir)
-    pop = monitoring._summative_firsts(monitoring.inputs(spark, data_dir), ["test_year", "school_id", "score_status"]) \
-        .where((F.upper(F.trim("score_status")) == "SCORED") & F.col("school_id").isNotNull())
+    pop = monitoring._summative_firsts(monitoring.inputs(spark, data_dir), ["test_year", "school_id"],
+                                       (F.upper(F.trim("score_status")) == "SCORED") & F.col("school_id").isNotNull())
     sizes = {(r.test_year, r.school_id): r[2] for r in pop.groupBy("test_year", "school_id").count().collect()}
     got = {}
     for r in sample.collect():

@@ -154,3 +154,16 @@ def test_compaction_keeps_rows_and_later_merges(spark, tmp_path):
     merges.compact_students(spark, table)
     remove_replaced(spark, table)
     assert current() == expected and folders() == ["upto=2"]
+
+
+def test_late_rows_never_write_a_week_again(spark, tmp_path):
+    base, day = str(tmp_path), lambda month, d: T(2019, month, d)
+    batches = [[_result(1, 1, 5, 2019, "SUMMATIVE", "SCORED", 1500, day(2, 5), day(2, 5))],
+               [_result(2, 2, 5, 2019, "SUMMATIVE", "SCORED", 1500, day(5, 1), day(5, 1))],    # closes the week of February 4
+               [_result(3, 3, 5, 2019, "SUMMATIVE", "SCORED", 1500, day(5, 2), day(2, 6))],    # late for it
+               [_result(4, 4, 5, 2019, "SUMMATIVE", "SCORED", 1500, day(5, 3), day(2, 7)),     # late again
+                _result(5, 5, 5, 2019, "SUMMATIVE", "SCORED", 1500, day(5, 4), day(2, 20))]]   # a week with late rows only
+    landing = _land(spark, base, batches, TEST_RESULTS)
+    counts.start_weekly_counts(spark, landing, f"{base}/weeks", f"{base}/ck", files_per_batch=1).awaitTermination()
+    stored = spark.read.schema(counts.WEEKLY_SCHEMA).parquet(f"{base}/weeks/counts/batch_id=*").collect()
+    assert sorted(map(tuple, stored)) == [(day(2, 4), 1), (day(2, 18), 0)]

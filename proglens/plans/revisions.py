@@ -43,7 +43,7 @@ def _touched(inp, since: dt.datetime, as_of: dt.datetime, year: int) -> tuple[Da
     """
     between = lambda at: (F.col(at) > F.lit(since)) & (F.col(at) <= F.lit(as_of))
     results = inp.test_results.where(F.col("loaded_at") <= F.lit(as_of))
-    links = results.select("result_id", "student_id", "school_id", "test_year").distinct()
+    links = results.select("result_id", "student_id", "school_id", "test_year")
     current = links.where(F.col("test_year") == year)
     new = results.where(between("loaded_at")).select("result_id") \
         .unionByName(inp.score_corrections.where(between("corrected_at")).select("result_id"))
@@ -89,7 +89,9 @@ def indicator_revisions(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     """
     inp = inputs(spark, data_dir)
     last = inp.test_results.agg(F.max("loaded_at")).unionAll(inp.score_corrections.agg(F.max("corrected_at"))).agg(F.max("max(loaded_at)")).first()[0]
-    recent = cut_lineage(inp.test_results.where(F.col("test_year").isin(year - 1, year)).select(*SCORE_COLUMNS))
+    # Stored as files, whose sizes Spark knows when it plans the joins of each refresh.
+    recent = write_table(inp.test_results.where(F.col("test_year").isin(year - 1, year)).select(*SCORE_COLUMNS),
+                         output_path(spark, data_dir, f"indicator_rows_{year}"))
     tables = SimpleNamespace(test_results=recent, score_corrections=inp.score_corrections, cut_scores=inp.cut_scores, schools=inp.schools)
     store = output_path(spark, data_dir, f"indicator_revisions_{year}")
     write_table(spark.createDataFrame([], _SCHEMA), store)   # starts anew

@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, int], source: str = "source"
 
     Adds lane, block (number of the document's block in its lane), release and
     deadline (slots between which the block is due), slot and position (sorts the
-    mix; unique). Rows come back sorted by position over ordered partitions.
+    mix; unique); columns of these names are replaced. Rows come back sorted by position over ordered partitions.
 
     At any slot each lane has run within one block of its weighted share. A
     lane that runs out leaves its slots empty, and the others keep their
@@ -111,6 +111,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, int], source: str = "source"
     group), and one that runs out leaves its blocks of the lane empty. Within a
     source documents are shuffled by a hash of `key`. An empty table stays empty.
     """
+    docs = docs.drop("lane", "block", "release", "deadline", "slot", "position")
     lanes = {k: w for k, w in weights.items() if w > 0} | ({} if weights.get(REST) else {REST: 1})
     names, parts = list(lanes), F.array(*[F.lit(w) for w in lanes.values()])
     period = sum(lanes.values())

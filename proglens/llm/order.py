@@ -12,7 +12,7 @@ _PLACE_BITS = 33
 
 
 def number_rows(df: DataFrame, group: str, order: list[str], out: str, scratch: Scratch) -> DataFrame:
-    """Add `out`: the row's place (from 0) in its group, sorted by `order`.
+    """Add `out`, replacing a column of that name: the row's place (from 0) in its group, sorted by `order`.
 
     Rows are range-partitioned on group and order together, so a group with a
     third of all rows spreads over many tasks. The sorted rows are stored once;
@@ -26,4 +26,4 @@ def number_rows(df: DataFrame, group: str, order: list[str], out: str, scratch:
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("_part", group, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     return stored.join(runs, ["_part", group]).withColumn(out, F.col("_at") + F.col("_shift")) \
-        .select(*df.columns, out)
+        .select(*[c for c in df.columns if c != out], out)

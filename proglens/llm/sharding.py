@@ -75,6 +75,8 @@ def shard_by_bytes(rows: DataFrame, major: str, minor: str, size: str, shards: i
                    tolerance: float = 0.01, together: float = 0.05) -> DataFrame:
     """Deal all rows to `shards` shards of near-equal total `size`; adds shard (from 0) and slot (gapless, from 0).
 
+    Columns of these two names are replaced.
+
     Shards are consecutive stretches of the order by (`major`, `minor`), two
     non-null long columns. Each boundary is off by at most `tolerance` of a
     shard, by `together` to keep rows of one `major` in one shard, or by the

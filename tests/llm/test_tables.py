@@ -222,3 +222,12 @@ def test_working_tables_go_once_their_result_is_stored(spark, tmp_path):
     kept.write.parquet(f"{tmp_path}/kept")
     corpus_pipeline._release(spark.read.parquet(f"{tmp_path}/kept"))
     assert not corpus_pipeline._working.folders
+
+
+def test_columns_with_the_names_of_results_are_replaced(spark):
+    rows = spark.createDataFrame([(i, "ab"[i % 2], i, 1, "old", "old") for i in range(50)], "doc_id long, source string, size long, minor long, slot string, shard string")
+    mixed = mixing.mix_sources(rows.withColumn("position", F.lit("old")), {"a": 1, "b": 1})
+    assert len(set(mixed.columns)) == len(mixed.columns) and sorted(r.position for r in mixed.collect())[0] == 0
+    dealt = sharding.shard_by_bytes(rows, "doc_id", "minor", "size", shards=4)
+    assert len(set(dealt.columns)) == len(dealt.columns)
+    assert {(r.shard, r.slot) for r in dealt.collect()} >= {(s, 0) for s in range(4)}

@@ -254,6 +254,10 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, key
                 links, times = [], []
                 for part in ([p] for p in _pieces(texts[0])) if size == 1 else [texts]:
                     found = _align(known, part)
+                    if size == 1 and part[0] and not len(found.a):   # one piece that is not given back spoils the whole text
+                        n_a[:], n_b[:], n_groups[:] = 0, 0, 0
+                        links, times = [found.links], [found.times]
+                        break
                     codes = _written(known, found)
                     starts = np.concatenate([[0], found.a_upto + found.b_upto]).tolist()
                     for i, (start, end) in enumerate(zip(starts, starts[1:], strict=False)):

@@ -11,7 +11,8 @@ from tests.llm.corpus import SCHEMA, documents
 
 # Special strings, characters that the piece tokenizer writes differently, endless runs and a text of several pieces: made up.
 ODD = ["<s> <|endoftext|> <unk>", "a▁b", " leading  and trailing ", "\n\n x\t\r\n y", "x" * 3000, " " * 6000 + "z", "    a",
-       "<0x41> A", "é é 漢字 🙂", "word and " * 60_000]
+       "<0x41> A", "é é 漢字 🙂", "word and " * 60_000,
+       "word and " * 60_000 + "a▁b", "a▁b " + "word and " * 60_000]
 ROWS = documents(n=60) + [(1000 + i, t, "en", "a", len(t)) for i, t in enumerate(ODD)]
 
 

@@ -13,12 +13,12 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     """Per result_id the deciding correction: latest corrected_at, ties to higher correction_id.
 
     Repeated feed rows are copies of each other and do not change the pick.
-    Output: result_id, correction_id, action (trimmed, upper-cased),
-    new_overall_ss, new_level.
+    Output: result_id, corrected_at, correction_id, action (trimmed,
+    upper-cased), new_overall_ss, new_level.
     """
     feed = corrections.withColumn("action", clean_code("action"))
     return pick_max(feed, ["result_id"], [F.col("corrected_at"), F.col("correction_id")],
-                    ["correction_id", "action", "new_overall_ss", "new_level"])
+                    ["corrected_at", "correction_id", "action", "new_overall_ss", "new_level"])
 
 
 def apply_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -29,22 +29,43 @@ def apply_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
     original values. Adds `corrected` and `last_correction_id`. Corrections for
     unknown results drop out of this left join.
     """
-    d = deciding_corrections(corrections).select(
-        "result_id", F.col("correction_id").alias("last_correction_id"),
-        F.col("action").alias("_action"), F.col("new_overall_ss").alias("_new_ss"),
-        F.col("new_level").alias("_new_level"))
-    joined = records.join(d, "result_id", "left")
-    rescore = F.col("_action") == "RESCORE"
-    out = (joined
-           .withColumn("score_status", F.when(F.col("_action") == "INVALIDATE", F.lit("INVALIDATED"))
-                       .otherwise(F.col("score_status")))
-           .withColumn("corrected", F.col("last_correction_id").isNotNull()))
-    if "overall_ss" in records.columns:
-        out = out.withColumn("overall_ss", F.when(rescore, F.col("_new_ss")).otherwise(F.col("overall_ss")))
-    if "overall_level" in records.columns:
-        out = out.withColumn("overall_level",
-                             F.when(rescore, F.col("_new_level")).otherwise(F.col("overall_level")))
-    return out.drop("_action", "_new_ss", "_new_level")
+    return overlay(records.join(deciding_corrections(corrections).drop("corrected_at"), "result_id", "left"))
+
+
+def overlay(joined: DataFrame) -> DataFrame:
+    """Replace the values of records by those of the correction joined to each."""
+    rescore = F.col("action") == "RESCORE"
+    new = {"corrected": F.col("correction_id").isNotNull(),
+           "score_status": F.when(F.col("action") == "INVALIDATE", F.lit("INVALIDATED")).otherwise(F.col("score_status"))}
+    for value, corrected in (("overall_ss", "new_overall_ss"), ("overall_level", "new_level")):
+        if value in joined.columns:
+            new[value] = F.when(rescore, F.col(corrected)).otherwise(F.col(value))
+    return joined.withColumns(new).withColumnRenamed("correction_id", "last_correction_id") \
+        .drop("corrected_at", "action", "new_overall_ss", "new_level")
+
+
+def merge_corrections(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of corrections into a results table that keeps both given and corrected values.
+
+    `stored` has one row per result_id with its values as delivered and, in
+    `decider`, the correction that decides so far (null without one). A newer
+    correction replaces it; older and repeated ones change nothing, so batches in
+    any order give the same table. `corrected_view` shows the current values.
+    """
+    d = deciding_corrections(batch)
+    known = [f.name for f in stored.schema["decider"].dataType]
+    newer = d.select("result_id", F.struct(*known).alias("_newer"))
+    return stored.join(newer, "result_id", "left") \
+        .withColumn("decider", F.greatest("decider", "_newer")).drop("_newer")
+
+
+# Compared from left to right, so the greatest struct is the deciding correction.
+DECIDER = "struct<corrected_at: timestamp_ntz, correction_id: long, action: string, new_overall_ss: int, new_level: int>"
+
+
+def corrected_view(stored: DataFrame) -> DataFrame:
+    """Current values of a table kept by `merge_corrections`, as `apply_corrections` gives them."""
+    return overlay(stored.select("*", "decider.*").drop("decider"))
 
 
 def unmatched_corrections(corrections: DataFrame, results: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from proglens.functions.codes import clean_code
 from proglens.operators import progress
-from proglens.operators.corrections import apply_corrections, unmatched_corrections
+from proglens.operators.corrections import DECIDER, apply_corrections, corrected_view, merge_corrections, unmatched_corrections
 from proglens.operators.dedup import first_copy
 from proglens.plans.common import REPORT_YEAR, inputs, output_path, school_districts
 from proglens.sources.store import write_table
+from proglens.streaming.sinks import merge_batch
 
 # Moment after which rows and corrections count as late for the 2019 report.
 REPORT_CUTOFF = dt.datetime(2019, 7, 1)
@@ -117,18 +118,19 @@ def exclusion_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current score and validity of every result after the appeals and rescoring feed.
 
-    Writes the corrected results table partitioned by test_year and the
-    corrections that match no result apart. The output is a function of the
-    first-arrived results and the feed, so reapplying the feed changes nothing.
+    Corrections are merged into the stored results by result_id. The table keeps
+    the delivered values beside the deciding correction, so merging a feed again, or an
+    older one later, gives the same rows. Corrections that match no result are
+    written apart and can be merged once their results are in.
     """
-    inp = inputs(spark, data_dir)
-    cols = ["result_id", "test_year", "score_status", "overall_ss", "overall_level", "loaded_at"]
-    corrected = apply_corrections(first_copy(inp.test_results.select(*cols)), inp.score_corrections)
-    write_table(unmatched_corrections(inp.score_corrections, inp.test_results),
-                output_path(spark, data_dir, "unmatched_corrections"))
-    table = write_table(corrected, output_path(spark, data_dir, "results_corrected"), ["test_year"])
-    return table.select("result_id", "score_status", "overall_ss", "overall_level",
-                        "corrected", "last_correction_id")
+    inp, path = inputs(spark, data_dir), output_path(spark, data_dir, "results_corrected")
+    results = first_copy(inp.test_results.select("result_id", "score_status", "overall_ss", "overall_level", "loaded_at")) \
+        .drop("loaded_at").withColumn("decider", F.lit(None).cast(DECIDER))
+    merge_batch(results, path, 0, lambda _, rows: rows, results.schema)   # starts anew
+    table = merge_batch(inp.score_corrections, path, 1, merge_corrections, results.schema)
+    write_table(unmatched_corrections(inp.score_corrections, table), output_path(spark, data_dir, "unmatched_corrections"))
+    return corrected_view(table).select("result_id", "score_status", "overall_ss", "overall_level",
+                                        "corrected", "last_correction_id")
 
 
 def results_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_CUTOFF) -> DataFrame:

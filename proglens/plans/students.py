@@ -4,32 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from proglens.functions.codes import clean_code, collapse_spaces
 from proglens.functions.text import loose_name, name_key
 from proglens.operators.dedup import first_copy, pick_max
 from proglens.operators.similarity import within_edits
-from proglens.operators.students import current_view, latest_rows, versions
+from proglens.operators.students import FEED_COLUMNS, current_view, merge_current, merge_timeline, version_view
 from proglens.plans.common import REPORT_YEAR, inputs, output_path, representative, school_districts, \
     student_attributes
-from proglens.sources.store import cut_lineage, write_table
+from proglens.plans.indicator import REPORT_CUTOFF
+from proglens.sources.schemas import STUDENT_UPDATES
+from proglens.sources.store import cut_lineage
+from proglens.streaming.sinks import merge_batch
+
+
+def _merge_feed(spark: SparkSession, data_dir: str, table: str, merge, schema) -> DataFrame:
+    """The student table after the change feed up to the report's cutoff and then all later rows were merged into it."""
+    feed, path = inputs(spark, data_dir).student_updates, output_path(spark, data_dir, table)
+    later = F.coalesce(F.col("updated_at") > F.lit(REPORT_CUTOFF), F.lit(False))
+    merge_batch(feed.where(~later), path, 0, merge, schema)   # starts anew
+    return merge_batch(feed.where(later), path, 1, merge, schema)
 
 
 def student_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned student dimension with validity intervals; writes the versioned table."""
-    table = versions(inputs(spark, data_dir).student_updates)
-    return write_table(table, output_path(spark, data_dir, "student_versions"))
+    """Versioned student dimension with validity intervals, kept by merging new feed rows into it.
+
+    The stored table also keeps deletes, so rows that arrive late are put in their place.
+    """
+    schema = StructType([STUDENT_UPDATES[c] for c in FEED_COLUMNS]).add("valid_to", TimestampNTZType())
+    return version_view(_merge_feed(spark, data_dir, "student_timeline", merge_timeline, schema))
 
 
 def current_students_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per student; a deciding delete removes the student.
 
-    The stored table keeps the latest row per student including delete
-    tombstones, so later batches older than a delete cannot bring a student back.
+    New feed rows are merged into a stored table with the latest row per student. It
+    keeps deletes, so that older rows which arrive later can't bring a student back.
     """
-    latest = write_table(latest_rows(inputs(spark, data_dir).student_updates.dropDuplicates()),
-                         output_path(spark, data_dir, "student_latest"))
-    return current_view(latest)
+    schema = StructType([STUDENT_UPDATES[c] for c in FEED_COLUMNS])
+    return current_view(_merge_feed(spark, data_dir, "student_latest", merge_current, schema))
 
 
 def status_at_test_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from proglens.functions.codes import parse_grade, rate_bp
 from proglens.operators import progress
-from proglens.operators.corrections import apply_corrections, correction_histories
+from proglens.operators.corrections import DECIDER, apply_corrections, correction_histories, corrected_view, merge_corrections
 from proglens.operators.dedup import first_copy, pick_max
 from proglens.operators.enrollment import merge_spells
 from proglens.operators.levels import band_by_thresholds, check_bands, with_level
 from proglens.operators.stats import midrank_percentile, nearest_rank_percentiles
-from proglens.operators.students import current_view, latest_rows, merge_current, versions
+from proglens.operators.students import current_view, latest_rows, merge_current, merge_timeline, timeline, version_view, versions
+from tests.support import spark_rows
 
 T = dt.datetime
 
@@ -179,6 +180,35 @@ def test_current_rows_in_any_batch_order(spark):
     assert sorted((r.student_id, r.home_language) for r in current_view(merged).collect()) == expect
 
 
+def test_versions_in_any_batch_order(spark):
+    rows = [(1, 7, "I", T(2019, 1, 1), "a"), (2, 7, "U", T(2019, 2, 1), "b"), (3, 7, "D", T(2019, 3, 1), None),
+            (4, 7, "I", T(2019, 4, 1), "c"), (5, 8, "I", T(2019, 1, 1), "d"), (6, 8, "U", T(2019, 1, 1), "e"), (7, None, "I", T(2019, 1, 1), "f")]
+    expect = spark_rows(versions(_feed(spark, rows)))
+    assert len(expect) == 6
+    for order in ([[3, 6], [0, 5], [1, 2, 4], [0, 5]], [[2], [1], [0], [3], [4, 5, 6], [2]]):
+        stored = timeline(_feed(spark, []))
+        for batch in order:
+            stored = merge_timeline(stored, _feed(spark, [rows[i] for i in batch])).checkpoint()
+        assert spark_rows(version_view(stored)) == expect
+
+
+def test_corrections_merge_in_any_batch_order(spark):
+    results = spark.createDataFrame([(i, "SCORED", 1500, 3) for i in range(1, 6)],
+                                    "result_id long, score_status string, overall_ss int, overall_level int")
+    feed = [(1, 1, "rescore", 1600, None, T(2019, 1, 1)), (2, 1, " RESTORE", None, None, T(2019, 2, 1)), (3, 2, "INVALIDATE", None, None, T(2019, 1, 1)),
+            (4, 3, "INVALIDATE", None, None, T(2019, 1, 1)), (5, 3, "RESCORE", 1700, 4, T(2019, 1, 1)), (6, 9, "RESCORE", 1, 1, T(2019, 1, 1)),
+            (7, 4, "RESCORE", 1200, None, T(2019, 1, 1))]
+    batch = lambda ids: spark.createDataFrame([feed[i] for i in ids], "correction_id long, result_id long, action string, new_overall_ss int, new_level int, corrected_at timestamp_ntz")
+    columns = ["result_id", "score_status", "overall_ss", "overall_level", "corrected", "last_correction_id"]
+    expect = spark_rows(apply_corrections(results, batch(range(7))).select(columns))
+    assert expect[:4] == [(1, "SCORED", 1500, 3, True, 2), (2, "INVALIDATED", 1500, 3, True, 3), (3, "SCORED", 1700, 4, True, 5), (4, "SCORED", 1200, None, True, 7)]
+    for order in ([[1, 4], [0, 3, 6], [2, 5], [0, 3, 6]], [[0], [1, 2, 3], [4, 5, 6], [0]]):
+        stored = results.selectExpr("*", f"CAST(null AS {DECIDER}) AS decider")
+        for ids in order:
+            stored = merge_corrections(stored, batch(ids)).checkpoint()
+        assert spark_rows(corrected_view(stored).select(columns)) == expect
+
+
 def test_nearest_rank_and_midrank(spark):
     df = spark.createDataFrame([(1, v) for v in [10, 20, 20, 30, 40]], "g int, v int")
     p = nearest_rank_percentiles(df, ["g"], "v", {"p25": 25, "p50": 50, "p75": 75}).first()

@@ -63,10 +63,19 @@ def test_school_counts_ignore_repeats(spark, tmp_path):
                 _result(3, None, None, 2019, "Summative", "SCORED", 1500, T(2019, 9, 2)),
                 _result(4, 11, 5, 2019, "ALTERNATE", "SCORED", 150, T(2019, 9, 2))]]
     landing = _land(spark, base, batches, TEST_RESULTS)
-    for q in counts.start_school_test_counts(spark, landing, f"{base}/out", f"{base}/ck", files_per_batch=1):
-        q.awaitTermination()
-    got = sorted((tuple(r) for r in counts.school_test_counts_table(spark, f"{base}/out").collect()), key=str)
-    assert got == sorted([(2019, 5, 2, 1, 1), (2019, None, 1, 1, 0)], key=str)
+    for _ in range(2):   # the second run finds nothing new
+        counts.start_school_test_counts(spark, landing, f"{base}/out", f"{base}/ck", files_per_batch=1).awaitTermination()
+        got = sorted((tuple(r) for r in counts.school_test_counts_table(spark, f"{base}/out").collect()), key=str)
+        assert got == sorted([(2019, 5, 2, 1, 1), (2019, None, 1, 1, 0)], key=str)
+
+
+def test_school_counts_take_the_first_copy_within_a_batch(spark, tmp_path):
+    base, n = str(tmp_path), 300
+    later = [_result(i, i, 5, 2019, "SUMMATIVE", "NOT_TESTED", None, T(2019, 9, 1)) for i in range(n)]
+    first = [_result(i, i, 5, 2019, "SUMMATIVE", "SCORED", 1500, T(2019, 3, 1)) for i in range(n)]
+    landing = _land(spark, base, [later, first, later], TEST_RESULTS)
+    counts.start_school_test_counts(spark, landing, f"{base}/out", f"{base}/ck", files_per_batch=2).awaitTermination()
+    assert [tuple(r) for r in counts.school_test_counts_table(spark, f"{base}/out").collect()] == [(2019, 5, n, n, n)]
 
 
 def test_weekly_counts_close_windows_and_drop_late(spark, tmp_path):

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proglens.sources.store import cut_lineage
 
+# Parts into which a group is split for numbering.
+SALTS = 64
+# monotonically_increasing_id: the partition in the upper bits, the row's place in it in the lower 33.
+_PLACE_BITS = 33
+
 
 def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add `out`: the greatest `value` over rows with a strictly smaller `order` (null if none).
@@ -29,3 +36,31 @@ def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | N
         .join(F.broadcast(earlier), "_bucket") \
         .select(order, F.greatest("_inside", "_before_bucket").alias(out))
     return df.join(scanned, order)
+
+
+def number_within(df: DataFrame, group: Sequence[str], key: str, out: str) -> DataFrame:
+    """Add `out`: gapless places from 0 in each group, in an order that a hash of the unique `key` fixes.
+
+    A group is numbered in `SALTS` parts, each shifted by the rows of those
+    before it, so a hot group is spread over as many tasks. `group` must not be null.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALTS)))
+    earlier = Window.partitionBy(*group).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = salted.groupBy(*group, "_salt").agg(F.count(F.lit(1)).alias("_rows")) \
+        .select(*group, "_salt", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_shift"))
+    inside = F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(F.xxhash64(key), key))
+    return salted.withColumn("_inside", inside).join(shifts, [*group, "_salt"]) \
+        .select(*df.columns, (F.col("_shift") + F.col("_inside") - 1).alias(out))
+
+
+def number_sorted(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Add `out`: the gapless place from 0 of each row in the whole table, sorted by `order`.
+
+    Ranges are sorted and stored side by side; only their sizes, a row per partition, meet in one task.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    stored = cut_lineage(ranged).withColumn("_part", F.shiftright("_at", _PLACE_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first")) \
+        .select("_part", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return stored.join(F.broadcast(shifts), "_part").select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out))

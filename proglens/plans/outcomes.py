@@ -64,24 +64,30 @@ def school_year_of(day) -> Column:
     return F.year(day) + (F.month(day) >= 7).cast("int")
 
 
-def years_to_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year in US schools, how many learners were reclassified and the share still learning after it.
+def years_at_risk(inp, attributes: tuple[str, ...] = ()) -> DataFrame:
+    """A row per student and school year in which a learner of the year before was reclassified or stayed one.
 
-    The share is a product of yearly shares (a survival curve), so students who
-    leave or have not been reclassified yet count for as long as they are seen.
+    Has years_in_us (1 or more), reclassified, us_entry_date and the named attributes of the student.
     """
-    inp = inputs(spark, data_dir)
     year, rfep_year = F.col("school_year"), F.col("rfep_year")
     at_risk = learner_years(inp.enrollments) \
         .select("student_id", "el_years", "rfep_year", F.explode("el_years").alias("_last")) \
         .withColumn("school_year", F.col("_last") + 1) \
         .where((rfep_year.isNull() & F.array_contains("el_years", year)) | (rfep_year == year)
                | ((rfep_year > year) & F.array_contains("el_years", year)))
-    entered = student_attributes(inp, ["us_entry_date"]).select("student_id", "us_entry_date")
-    curve = at_risk.join(entered, "student_id") \
-        .withColumn("years_in_us", (year - school_year_of("us_entry_date")).cast("int")) \
-        .where("years_in_us >= 1").groupBy("years_in_us") \
-        .agg(F.count(F.lit(1)).alias("n_at_risk"), F.count_if(rfep_year == year).alias("n_reclassified"))
+    return at_risk.join(student_attributes(inp, ["us_entry_date", *attributes]), "student_id").select(
+        "student_id", "school_year", (year - school_year_of("us_entry_date")).cast("int").alias("years_in_us"),
+        rfep_year.eqNullSafe(year).alias("reclassified"), "us_entry_date", *attributes).where("years_in_us >= 1")
+
+
+def years_to_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year in US schools, how many learners were reclassified and the share still learning after it.
+
+    The share is a product of yearly shares (a survival curve), so students who
+    leave or have not been reclassified yet count for as long as they are seen.
+    """
+    curve = years_at_risk(inputs(spark, data_dir)).groupBy("years_in_us") \
+        .agg(F.count(F.lit(1)).alias("n_at_risk"), F.count_if("reclassified").alias("n_reclassified"))
     # One row per year of schooling: a few dozen rows at any scale.
     so_far = Window.orderBy("years_in_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return curve.withColumn("share_still_el", F.product(1 - F.col("n_reclassified") / F.col("n_at_risk")).over(so_far))

@@ -8,14 +8,15 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from proglens.functions.codes import clean_code, collapse_spaces
 from proglens.functions.text import loose_name, name_key
+from proglens.operators import linkage
 from proglens.operators.dedup import first_copy, pick_max
 from proglens.operators.similarity import within_edits
-from proglens.operators.students import FEED_COLUMNS, current_view, merge_current, merge_timeline, version_view
+from proglens.operators.students import FEED_COLUMNS, current_view, latest_rows, merge_current, merge_timeline, version_view
 from proglens.plans.common import REPORT_YEAR, inputs, output_path, representative, school_districts, \
     student_attributes
 from proglens.plans.indicator import REPORT_CUTOFF
 from proglens.sources.schemas import STUDENT_UPDATES
-from proglens.sources.store import cut_lineage
+from proglens.sources.store import cut_lineage, write_table
 from proglens.streaming.sinks import merge_batch
 
 
@@ -143,6 +144,30 @@ def fuzzy_student_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                         "birth_date", F.col("edit_distance").cast("int").alias("edit_distance"))
 
 
+# Compared fields of two student records, and when unequal values count as close.
+LINKED_FIELDS = {"first_name": linkage.few_edits, "last_name": linkage.few_edits, "birth_date": linkage.mistyped_date,
+                 "gender": None, "home_language": None}
+LINKED_ORDERS = [("birth_date", "last_name", "first_name"), ("birth_date", "first_name", "last_name"), ("last_name", "first_name", "birth_date")]
+
+
+def probable_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of student ids that more likely than not belong to one child, with that probability.
+
+    No rule says which fields must agree. How much each agreement tells is learned from the
+    records themselves, so a pair is also found with a mistyped birth date or
+    a changed last name. The learned weights are stored as `linkage_weights`.
+    """
+    people = cut_lineage(_live_latest(inputs(spark, data_dir)).where("student_id IS NOT NULL").select(
+        "student_id", *[F.nullif(loose_name(c), F.lit("")).alias(c) for c in ("first_name", "last_name")], "birth_date",
+        *[clean_code(c).alias(c) for c in ("gender", "home_language")]))
+    links, weights = linkage.link_records(people, "student_id", LINKED_FIELDS, LINKED_ORDERS)
+    learned = [(field, outcome, *(float(table[i, j]) for table in (weights.same, weights.other, weights.evidence)))
+               for i, field in enumerate(LINKED_FIELDS) for j, outcome in enumerate(("DIFFERENT", "CLOSE", "EQUAL"))]
+    write_table(spark.createDataFrame(learned, "field string, outcome string, same_child double, other_child double, bits double"),
+                output_path(spark, data_dir, "linkage_weights"))
+    return links.withColumnsRenamed({"id_a": "student_id_a", "id_b": "student_id_b"})
+
+
 def home_language_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """English learners tested in `year` by home language and district, languages ranked per district."""
     inp = inputs(spark, data_dir)

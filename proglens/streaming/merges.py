@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from proglens.functions.codes import clean_code
-from proglens.operators.corrections import apply_corrections
+from proglens.functions.codes import clean_code, title_words
+from proglens.operators.corrections import apply_corrections, overlay
 from proglens.operators.dedup import pick_max
-from proglens.operators.students import ATTRIBUTES, current_view
+from proglens.operators.students import ATTRIBUTES, current_view, merge_current
 from proglens.sources.schemas import SCORE_CORRECTIONS, STUDENT_UPDATES
-from proglens.streaming.sinks import compact, read_batches, write_batch
+from proglens.streaming.sinks import compact, latest_batch_before, merge_batch, read_batches, read_merged, write_batch
 
 
 def _start(df: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -34,6 +34,7 @@ def _stream(spark, schema, landing, files_per_batch):
 
 
 DECIDER_COLS = ["correction_id", "action", "new_overall_ss", "new_level", "corrected_at"]
+CORRECTED_COLS = ["result_id", "score_status", "overall_ss", "overall_level", "corrected", "last_correction_id"]
 
 
 def start_corrections_merge(spark: SparkSession, landing: str, results: DataFrame, overlay_dir: str,
@@ -60,19 +61,25 @@ def start_corrections_merge(spark: SparkSession, landing: str, results: DataFram
 def latest_deciders(spark: SparkSession, overlay_dir: str) -> DataFrame:
     """The deciding correction of every corrected result, across batches."""
     schema = StructType([f for f in SCORE_CORRECTIONS.fields if f.name in ["result_id", *DECIDER_COLS]])
-    overlay = read_batches(spark, overlay_dir, schema)
-    return pick_max(overlay, ["result_id"], [F.col("corrected_at"), F.col("correction_id")], DECIDER_COLS)
+    stored = read_batches(spark, overlay_dir, schema).where("correction_id IS NOT NULL")
+    return pick_max(stored, ["result_id"], [F.col("corrected_at"), F.col("correction_id")], DECIDER_COLS)
 
 
-def compact_corrections(spark: SparkSession, overlay_dir: str) -> None:
-    """Replace the batches of the overlay by one table with a row per corrected result."""
-    compact(spark, overlay_dir, lambda: latest_deciders(spark, overlay_dir))
+def compact_corrections(spark: SparkSession, results: DataFrame, overlay_dir: str) -> None:
+    """Replace the batches of the overlay by one table that holds every result once, with its current values.
+
+    The deciding correction stays beside them, so that later batches merge as before.
+    """
+    def merged() -> DataFrame:
+        joined = results.join(latest_deciders(spark, overlay_dir), "result_id", "left")
+        return overlay(joined.withColumn("_decider", F.struct(*DECIDER_COLS))).select(*CORRECTED_COLS, "_decider.*")
+
+    compact(spark, overlay_dir, merged)
 
 
 def corrected_results_table(spark: SparkSession, results: DataFrame, overlay_dir: str) -> DataFrame:
     """Results with the newest decider of the overlay applied (same rules as the batch job)."""
-    return apply_corrections(results, latest_deciders(spark, overlay_dir)).select(
-        "result_id", "score_status", "overall_ss", "overall_level", "corrected", "last_correction_id")
+    return apply_corrections(results, latest_deciders(spark, overlay_dir)).select(*CORRECTED_COLS)
 
 
 STUDENT_COLS = ["update_id", "op", "updated_at", *ATTRIBUTES]
@@ -90,16 +97,22 @@ def start_student_updates_merge(spark: SparkSession, landing: str, overlay_dir:
 
 def latest_changes(spark: SparkSession, overlay_dir: str) -> DataFrame:
     """The newest change per student across batches, deletes included."""
-    overlay = read_batches(spark, overlay_dir, STUDENT_UPDATES)
-    return pick_max(overlay, ["student_id"], [F.col("updated_at"), F.col("update_id")], STUDENT_COLS)
+    return merge_current(read_batches(spark, overlay_dir, STUDENT_UPDATES), read_merged(spark, f"{overlay_dir}/deleted", STUDENT_UPDATES))
 
 
 def compact_students(spark: SparkSession, overlay_dir: str) -> None:
-    """Replace the batches of student changes by one table with a row per student.
+    """Replace the batches of student changes by one table with a row per current student.
 
-    Deletes stay in it, so that an older change that arrives later brings no student back.
+    Deletes move to the table `deleted` beside it first, so that an older change
+    that arrives later brings no student back, wherever the compaction stops.
     """
-    compact(spark, overlay_dir, lambda: latest_changes(spark, overlay_dir))
+    def merged() -> DataFrame:
+        latest, gone = latest_changes(spark, overlay_dir), clean_code("op") == "D"
+        last = latest_batch_before(spark, f"{overlay_dir}/deleted")
+        merge_batch(latest.where(gone), f"{overlay_dir}/deleted", 0 if last is None else last + 1, merge_current, STUDENT_UPDATES)
+        return latest.where(~gone).withColumn("home_language", title_words("home_language"))
+
+    compact(spark, overlay_dir, merged)
 
 
 def current_students_table(spark: SparkSession, overlay_dir: str) -> DataFrame:

@@ -147,9 +147,10 @@ def test_compaction_keeps_rows_and_later_merges(spark, tmp_path):
     merges.compact_students(spark, table)
     merges.compact_students(spark, table)
     assert current() == [(7, "Spanish"), (9, "Thai")]
-    assert spark.read.parquet(f"{table}/upto=1").count() == 3   # the delete of student 8 is kept
+    assert sorted((r.student_id, r.home_language) for r in spark.read.parquet(f"{table}/upto=1").collect()) == current()
+    assert [r.student_id for r in spark.read.parquet(f"{table}/deleted").collect()] == [8]
     remove_replaced(spark, table)
-    assert folders() == ["upto=1"]
+    assert folders() == ["deleted", "upto=1"]
 
     # A repeat, changes older than the stored ones, and a new one.
     write(1, (5, 9, "I", T(2019, 1, 1), "thai"))
@@ -162,7 +163,25 @@ def test_compaction_keeps_rows_and_later_merges(spark, tmp_path):
     assert current() == expected
     merges.compact_students(spark, table)
     remove_replaced(spark, table)
-    assert current() == expected and folders() == ["upto=2"]
+    assert current() == expected and folders() == ["deleted", "upto=2"]
+
+
+def test_compacted_corrections_store_every_result_with_its_current_values(spark, tmp_path):
+    from proglens.streaming.sinks import remove_replaced, write_batch
+    table = str(tmp_path / "corrected")
+    results = spark.createDataFrame([(i, "SCORED", 1500, 2) for i in (1, 2, 3)], "result_id long, score_status string, overall_ss int, overall_level int")
+    schema = "result_id long, correction_id long, action string, new_overall_ss int, new_level int, corrected_at timestamp_ntz"
+
+    def stored_after(batch_id, *corrections):
+        write_batch(spark.createDataFrame(list(corrections), schema), table, batch_id)
+        merges.compact_corrections(spark, results, table)
+        remove_replaced(spark, table)
+        return sorted(map(tuple, spark.read.parquet(table).select(*merges.CORRECTED_COLS).collect()))
+
+    assert stored_after(0, (1, 10, "RESCORE", 1600, 3, T(2019, 6, 1)), (2, 11, "INVALIDATE", None, None, T(2019, 6, 1))) == [
+        (1, "SCORED", 1600, 3, True, 10), (2, "INVALIDATED", 1500, 2, True, 11), (3, "SCORED", 1500, 2, False, None)]
+    assert stored_after(1, (1, 12, "RESTORE", None, None, T(2019, 7, 1)), (2, 9, "RESCORE", 1400, 1, T(2019, 5, 1))) == [
+        (1, "SCORED", 1500, 2, True, 12), (2, "INVALIDATED", 1500, 2, True, 11), (3, "SCORED", 1500, 2, False, None)]
 
 
 def test_late_rows_never_write_a_week_again(spark, tmp_path):

@@ -12,6 +12,8 @@ from proglens.llm.scratch import Scratch
 
 # A text with more than this part of all rows has its rows spread over several tasks; there are never more such texts.
 CROWDED = 1000
+# Up to this many unseen texts are picked out by a broadcast of their addresses, before any text is shuffled.
+FEW = 200_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
     `ledger` is a folder that this function fills, a row per distinct text with the rules
     applied and what they found. Only texts and rules that are not in it yet are scanned,
-    so a file's history costs what is new in it. A run that stops midway leaves whole rows
-    only; the next one scans what is missing.
+    so a file's history costs what is new in it: while new texts are `FEW`, known ones are
+    hashed but never shuffled. A run that stops midway leaves whole rows only; the next
+    one scans what is missing.
     """
     spark = versions.sparkSession
     scratch = Scratch(spark, "secrets")
@@ -95,14 +98,18 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         known = None
-    texts = named.select("blob", content.alias("text")).groupBy("blob").agg(F.any_value("text").alias("text"))
+    texts = named.select("blob", content.alias("text"))
+    once = lambda rows: rows.groupBy("blob").agg(F.any_value("text").alias("text"))
     if known is None:
-        due = texts.withColumn("rules", names)
+        _scan(once(texts).withColumn("rules", names), rules).write.mode("append").parquet(ledger)
     else:
         scanned = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("_scanned"))
-        due = texts.join(scanned, "blob", "left").withColumn("rules", F.array_except(names, F.coalesce("_scanned", F.array().cast("array<string>")))) \
-            .where(F.size("rules") > 0)
-    _scan(due, rules).write.mode("append").parquet(ledger)
+        lacking = F.array_except(names, F.coalesce("_scanned", F.array().cast("array<string>")))
+        unseen = scratch.store(paths.select("blob").distinct().join(scanned, "blob", "left").select("blob", lacking.alias("rules"))
+                               .where(F.size("rules") > 0), "unseen")
+        if n_unseen := unseen.count():
+            wanted = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi") if n_unseen <= FEW else texts
+            _scan(once(wanted).join(unseen, "blob"), rules).write.mode("append").parquet(ledger)
 
     order = F.array_position(names, F.col("hit.rule")).cast("int")
     found = spark.read.schema(_LEDGER).parquet(ledger).join(paths.select("blob").distinct(), "blob", "left_semi") \

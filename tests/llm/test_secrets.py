@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from proglens.llm import secrets
 from proglens.llm.scratch import Scratch
 
@@ -68,3 +70,19 @@ def test_only_new_texts_and_rules_are_scanned(spark):
     again = len(seen())
     secrets.scan_versions(spark.createDataFrame(later, SCHEMA), ledger, (changed,)).collect()
     assert len(seen()) == again
+
+
+@pytest.mark.parametrize("few", [secrets.FEW, 0])
+def test_only_new_texts_enter_the_ledger(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(secrets, "FEW", few)
+    ledger = tmp_path / "ledger"
+    # Both keys are made up for the test.
+    old, new = [(1, "a " + "0f" * 10), (2, None)], [(3, "AKIA" + "X" * 16), (4, "a " + "0f" * 10)]
+    scan = lambda rows: secrets.scan_versions(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), str(ledger))
+    scan(old)
+    found = {r.doc_id: [tuple(f) for f in r.findings] for r in scan(old + new).collect()}
+    assert found == {1: [("hex", 2, 22)], 2: [], 3: [("access", 0, 20)], 4: [("hex", 2, 22)]}
+    assert spark.read.parquet(str(ledger)).count() == 3
+    files = set(ledger.iterdir())
+    scan(new)
+    assert set(ledger.iterdir()) == files

@@ -6,33 +6,30 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from proglens.llm.words import split_words, utf8
 
 # Pre-tokens in the broadcast table, and those that one task reports as its most frequent.
 FREQUENT = 50_000
-# Pre-tokens that a task counts, and whose lengths a worker remembers, at once.
-COUNTED, CACHED = 400_000, 1_000_000
+# The sample that fills the table: tasks, and pre-tokens that each of them reads. No count depends on it.
+SAMPLE_TASKS, SAMPLE_WORDS = 4, 1_000_000
+# Pre-tokens whose lengths a worker remembers at once.
+CACHED = 1_000_000
 # Longer pre-tokens are encoded each time, so that caches stay small.
 CACHED_BYTES = 64
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent pre-tokens of one task's texts; rare ones are forgotten when the counter is full."""
-    counts: Counter = Counter()
-    for batch in batches:
-        for text in utf8(batch.column(0)):
-            for words in split_words(text):
-                counts.update(words)
-                if len(counts) > COUNTED:
-                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
-    top = [(w, n) for w, n in counts.most_common(FREQUENT) if n > 1 and len(w) <= CACHED_BYTES]
-    yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())],
-                                     ["word", "n"])
+    """One row with the most frequent among the first `SAMPLE_WORDS` pre-tokens of a task; none if it has no texts."""
+    words = chain.from_iterable(piece for batch in batches for text in utf8(batch.column(0)) for piece in split_words(text))
+    top = Counter(w for w in islice(words, SAMPLE_WORDS) if len(w) <= CACHED_BYTES).most_common(FREQUENT)
+    if top:
+        yield pa.RecordBatch.from_arrays([pa.array([[w for w, _ in top]], pa.list_(pa.binary())),
+                                          pa.array([[n for _, n in top]], pa.list_(pa.int64()))], ["words", "counts"])
 
 
 class _Lengths(dict):
@@ -73,18 +70,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     pre-tokens never span white space. Special strings inside a text count as
     the library counts them by default; none are added.
 
-    A text is the sum of its pre-tokens, which repeat a lot. A first pass finds
-    the frequent ones, of which each task reports a bounded list; their lengths
-    go to all workers as one table. Others are encoded where they occur and
-    kept in the worker's cache. No text and no full word list is shuffled.
+    A text is the sum of its pre-tokens, which repeat a lot. The lengths of those
+    that are frequent in a bounded sample go to all workers as one table. Others
+    are encoded where they occur and kept in the worker's cache, so the sample
+    only decides how fast the counts come. Nothing is shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    texts = docs.select(text)
-    common = texts.mapInArrow(_frequent, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").collect()
+    common: Counter = Counter()
+    for words, counts in docs.select(text).mapInArrow(_frequent, "words array<binary>, counts array<long>").take(SAMPLE_TASKS):
+        common.update(dict(zip(map(bytes, words), counts, strict=True)))
     tokenizer = _load(definition)
-    lengths = {bytes(r[0]): len(tokenizer.encode(bytes(r[0]).decode(), add_special_tokens=False).ids) for r in common}
+    lengths = {w: len(tokenizer.encode(w.decode(), add_special_tokens=False).ids) for w, n in common.most_common(FREQUENT) if n > 1}
     model = docs.sparkSession.sparkContext.broadcast((lengths, definition))
     job = uuid.uuid4().hex
 

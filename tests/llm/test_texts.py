@@ -30,6 +30,17 @@ def test_token_counts_equal_the_tokenizer(docs, nothing):
     assert token_counts.count_tokens(nothing, file).count() == 0
 
 
+def test_token_counts_shuffle_nothing_and_ignore_the_sample(spark, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # The long text goes on after the sample has ended.
+    rows = [(0, "so on " * token_counts.SAMPLE_WORDS + "rarely"), (1, "so on"), (2, "rarely")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    counted = token_counts.count_tokens(spark.read.parquet(str(tmp_path / "docs")), file)
+    got = {r.doc_id: r.n_tokens for r in counted.collect()}
+    assert got[0] == got[1] * token_counts.SAMPLE_WORDS + got[2]
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeats_equal_a_search_for_every_string(docs, nothing):
     seen: set[bytes] = set()
     expect = {}

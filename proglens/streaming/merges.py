@@ -17,13 +17,13 @@ from proglens.operators.corrections import apply_corrections, overlay
 from proglens.operators.dedup import pick_max
 from proglens.operators.students import ATTRIBUTES, current_view, merge_current
 from proglens.sources.schemas import SCORE_CORRECTIONS, STUDENT_UPDATES
+from proglens.streaming.running import start_stream
 from proglens.streaming.sinks import compact, latest_batch_before, merge_batch, read_batches, read_merged, write_batch
 
 
 def _start(df: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_stream(df.sparkSession, writer, available_now)
 
 
 def _stream(spark, schema, landing, files_per_batch):
@@ -49,11 +49,16 @@ def start_corrections_merge(spark: SparkSession, landing: str, results: DataFram
     deciders = feed.groupBy("result_id").agg(
         F.max_by(F.struct(*DECIDER_COLS), F.struct("corrected_at", "correction_id")).alias("d")) \
         .select("result_id", *[F.col("d")[c].alias(c) for c in DECIDER_COLS])
-    known = results.select("result_id").cache()
+    known = results.select("result_id").distinct().withColumn("_known", F.lit(True)).cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.join(known, "result_id", "left_semi"), overlay_dir, batch_id)
-        write_batch(batch.join(known, "result_id", "left_anti"), unmatched_dir, batch_id)
+        # Kept for both writes: each would update the state and search all results again.
+        marked = batch.hint("shuffle_hash").join(known, "result_id", "left").persist()
+        try:
+            write_batch(marked.where("_known").drop("_known"), overlay_dir, batch_id)
+            write_batch(marked.where("_known IS NULL").drop("_known"), unmatched_dir, batch_id)
+        finally:
+            marked.unpersist()
 
     return _start(deciders, handle, checkpoint, available_now)
 

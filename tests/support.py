@@ -58,3 +58,34 @@ def assert_same(actual, expected, float_tol=1e-6):
                 assert abs(x - y) <= float_tol * max(1.0, abs(y)), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def record_stored(monkeypatch, module) -> list[tuple]:
+    """A list that receives the plan and the stored rows of every frame that `module` checkpoints."""
+    found, cut_lineage = [], module.cut_lineage
+
+    def recording(df):
+        stored = cut_lineage(df)
+        found.append((plan_of(df), stored))
+        return stored
+
+    monkeypatch.setattr(module, "cut_lineage", recording)
+    return found
+
+
+def plain_session(spark):
+    """A session with Spark's own choice of state store and shuffle partitions."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    return session
+
+
+def state_of(query) -> tuple[bool, int]:
+    """Whether a finished stream kept its state in RocksDB, and in how many partitions."""
+    state = query.lastProgress["stateOperators"][0]
+    return any(name.startswith("rocksdb") for name in state["customMetrics"]), state["numShufflePartitions"]

@@ -35,7 +35,8 @@ def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | N
     scanned = ranged.withColumn("_inside", F.max("_key_max").over(inside)) \
         .join(F.broadcast(earlier), "_bucket") \
         .select(order, F.greatest("_inside", "_before_bucket").alias(out))
-    return df.join(scanned, order)
+    # A row per value of `order` grows with the table, so it is never broadcast.
+    return df.join(scanned.hint("merge"), order)
 
 
 def number_within(df: DataFrame, group: Sequence[str], key: str, out: str) -> DataFrame:

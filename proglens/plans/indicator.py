@@ -54,7 +54,11 @@ def indicator_students(inp, year: int = REPORT_YEAR, as_of=None, require_school=
 
 
 def school_indicator(inp, year: int = REPORT_YEAR, as_of=None) -> DataFrame:
-    students = indicator_students(inp, year, as_of)
+    return school_figures(inp, indicator_students(inp, year, as_of))
+
+
+def school_figures(inp, students: DataFrame) -> DataFrame:
+    """The published figures of the schools of these counted students."""
     counts = progress.progress_counts(students, ["school_id"])
     per_school = counts.join(school_districts(inp), "school_id")
     return progress.suppress_small(per_school).select(

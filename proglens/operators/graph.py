@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from proglens.session import checkpoint_dir
 from proglens.sources.store import cut_lineage
 
-# Iterations between reliable checkpoints.
+# Iterations of the component search between reliable checkpoints.
 CHECKPOINT_EVERY = 5
+# Edges that one task walks in every iteration of the random walk.
+EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -55,38 +57,36 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     Nodes are those on any edge. Dangling nodes (no out-edges) spread their
     score evenly over all nodes. Iterates until the L1 change is below `tol`.
     Returns node, score (scores sum to 1).
+
+    The edges are partitioned by source once and stay there; each iteration
+    shuffles the scores to them. Nothing is broadcast, as that would take the
+    graph or its scores through the driver in every iteration.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
-    out = w.groupBy("u").agg(F.sum("w").alias("_out"))
-    norm = w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))
-    norm = cut_lineage(norm)
+    w = cut_lineage(edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w")))
+    out = w.groupBy("u").agg(F.sum("w").alias("_out")).hint("merge")
     nodes = w.select(F.col("u").alias("node")).union(w.select(F.col("v").alias("node"))).distinct()
     nodes = cut_lineage(nodes.join(out.withColumnRenamed("u", "node"), "node", "left")
                         .select("node", F.col("_out").isNull().alias("dangling")))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    tasks = w.count() // EDGES_PER_TASK + 1
+    norm = cut_lineage(w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))).repartition(tasks, "u").persist()
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
     dangling = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    stored = None
-    for i in count():
-        contrib = norm.join(ranks.select(F.col("node").alias("u"), "score"), "u") \
-            .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
+    while True:
+        scores = ranks.select(F.col("node").alias("u"), "score").repartition(tasks, "u").hint("shuffle_hash")
+        contrib = norm.join(scores, "u").select(F.col("v").alias("node"), (F.col("score") * F.col("p")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("node", "dangling", F.col("score").alias("_old")).join(contrib, "node", "left") \
-            .select("node", "dangling", "_old",
-                    (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))
-        new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
-        # One action per iteration: the L1 change and the next dangling mass together.
+        new = cut_lineage(contrib.unionByName(ranks, allowMissingColumns=True).groupBy("node").agg(
+            F.max("dangling").alias("dangling"), F.max("score").alias("_old"),
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.sum("_in"), F.lit(0.0))).alias("score")))
+        # The L1 change and the next dangling mass together.
         stats = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling")).first()
         dangling = stats["dangling"] or 0.0
-        if stored is not None:
-            stored.unpersist()   # the new round is stored; the old one is no longer read
-        stored = new
         ranks = new.drop("_old")
         if stats["delta"] < tol:
             break
+    norm.unpersist()
     return ranks.select("node", "score")

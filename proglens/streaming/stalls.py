@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from proglens.functions.codes import clean_code, el_flag
 from proglens.streaming.ingest import results_stream
+from proglens.streaming.running import start_stream
 from proglens.streaming.sinks import latest_batch_before, merge_batch, read_batch, read_batches, write_batch
 
 PATIENCE = dt.timedelta(days=14)
@@ -67,10 +68,11 @@ def start_stall_alerts(spark: SparkSession, landing: str, enrollments: DataFrame
     """
     if patience < dt.timedelta(days=1):
         raise ValueError("patience must be a day or more")
-    school = F.when(clean_code("test_type") == "SUMMATIVE", F.col("school_id")).alias("school_id")
-    first_copies = results_stream(spark, landing, files_per_batch).groupBy("result_id").agg(
-        F.min_by(F.struct(school, "test_year", "student_id", "loaded_at"), "loaded_at").alias("first"),
-        F.max("loaded_at").alias("latest_at")).select("first.*", "latest_at")
+    school = F.when(clean_code("test_type") == "SUMMATIVE", F.col("school_id"))
+    # Plain columns of fixed width: with a struct among the values, Spark sorts the batch at every step of the aggregation.
+    first_copies = results_stream(spark, landing, files_per_batch).withColumn("school_id", school).groupBy("result_id").agg(
+        *[F.min_by(c, "loaded_at").alias(c) for c in (*_SCHOOL, "student_id")],
+        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("latest_at")).drop("result_id")
     arrivals_dir, last_dir = f"{out_dir}/arrivals", f"{out_dir}/last"
 
     def clock(last: DataFrame) -> DataFrame:
@@ -94,13 +96,15 @@ def start_stall_alerts(spark: SparkSession, landing: str, enrollments: DataFrame
             .withColumn("reported", F.coalesce(F.col("alert_at") < since, F.lit(False))).persist()
         notices = stalls.where("reported AND resumed_at IS NOT NULL").select(*_STALL, "alert_at", F.lit(None).cast("long").alias("n_missing"), "resumed_at")
         due = stalls.where("NOT reported").drop("reported")
-        if not due.isEmpty():   # most batches need neither the roster nor earlier arrivals
-            notices = notices.unionByName(with_untested(due, read_batches(spark, arrivals_dir, _ARRIVALS, batch_id + 1), enrollments))
+        years = [row.test_year for row in due.select("test_year").distinct().collect()]
+        if years:   # most batches need neither the roster nor earlier arrivals, and none needs those of other years
+            arrivals = read_batches(spark, arrivals_dir, _ARRIVALS, batch_id + 1).where(F.col("test_year").isin(years))
+            notices = notices.unionByName(with_untested(due, arrivals, enrollments.where(F.col("school_year").isin(years))))
         write_batch(notices, f"{out_dir}/notices", batch_id)
         stalls.unpersist()
 
     writer = first_copies.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+    return start_stream(spark, writer, available_now)
 
 
 def stall_notices(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from proglens.sources.schemas import TEST_RESULTS
 from proglens.streaming import stalls
+from tests.support import plain_session, state_of
 
 
 def _at(month, day):
@@ -37,3 +38,22 @@ def test_each_alert_is_sent_once_over_restarts(spark, tmp_path):
     assert deliver(_result(6, 12, 1, _at(5, 20)), _result(7, None, None, _at(7, 1))) == [*sent, (2, _at(3, 15), 1)]
     assert sorted(map(tuple, stalls.stall_alerts_table(spark, out).collect())) == [
         (1, 2019, _at(3, 1), _at(3, 15), 2, _at(5, 20)), (2, 2019, _at(3, 15), _at(3, 29), 1, None)]
+
+
+def test_alerts_keep_state_on_disk_and_read_only_their_years(spark, tmp_path, monkeypatch):
+    session, base = plain_session(spark), str(tmp_path)
+    roster = session.createDataFrame([(s, 1, year, "EL") for s in (11, 12) for year in (2018, 2019)],
+                                     "student_id long, school_id long, school_year int, el_status string")
+    session.createDataFrame([_result(1, 11, 1, _at(3, 1)), _result(2, None, None, _at(4, 1))], TEST_RESULTS).coalesce(1).write.parquet(f"{base}/landing")
+    years, with_untested = [], stalls.with_untested
+
+    def recording(due, arrivals, enrollments):
+        years.extend(r.school_year for r in enrollments.collect())
+        return with_untested(due, arrivals, enrollments)
+
+    monkeypatch.setattr(stalls, "with_untested", recording)
+    query = stalls.start_stall_alerts(session, f"{base}/landing", roster, f"{base}/alerts", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert [tuple(r) for r in stalls.stall_alerts_table(spark, f"{base}/alerts").collect()] == [(1, 2019, _at(3, 1), _at(3, 15), 1, None)]
+    assert years == [2019, 2019] and state_of(query) == (True, 8)
+    assert "SortAggregate" not in query._jsq.explainInternal(False)

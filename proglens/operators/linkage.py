@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proglens.operators.scan import number_sorted
@@ -17,6 +17,8 @@ DIFFERENT, CLOSE, EQUAL, UNKNOWN = range(4)
 # How often each known outcome is expected between records of one person before anything is learned.
 START = (0.05, 0.1, 0.85)
 STEPS = 500
+# Sorted records that are compared with each other in one group.
+BLOCK = 2_048
 
 Closeness = Callable[[Column, Column], Column]
 
@@ -67,20 +69,36 @@ def learn_weights(patterns: np.ndarray, candidates: np.ndarray, by_chance: np.nd
     return weights
 
 
+def _digits(fields: Mapping[str, Closeness | None]) -> list[int]:
+    """What one unit of each field's outcome adds to a pattern."""
+    return [4 ** i for i in reversed(range(len(fields)))]
+
+
 def _neighbours(records: DataFrame, key: str, fields: Mapping[str, Closeness | None], orders: Sequence[Sequence[str]], window: int) -> DataFrame:
-    """Outcomes (pattern) of records at most `window` places apart in any of the orders, or in a random one (by_chance)."""
+    """Outcomes of records at most `window` places apart in any of the orders, or in a random one (by_chance).
+
+    `pattern` has the outcomes as digits to base 4, the first field leading. Each order is cut into
+    blocks; only the first `window` records of a block are sent twice, as guests of the block before.
+    """
     keys = [F.xxhash64(key).cast("string"), *[F.concat_ws("\x01", *[F.col(c).cast("string") for c in order]) for order in orders]]
     placed = number_sorted(records.select(F.col(key).alias("id"), F.struct(*fields).alias("record"), F.posexplode(F.array(*keys)).alias("order", "text")),
                            ["order", "text", "id"], "place").drop("text")
-    ahead = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + window)))
+    size = max(BLOCK, window)
+    home = F.expr(f"place div {size}")
+    blocks = placed.select("order", "place", F.struct("id", "record").alias("a"), F.explode(
+        F.sequence(home - (F.col("place") % size < window).cast("long"), home)).alias("block"))
+    inside = Window.partitionBy("order", "block").orderBy("place")
+    met = blocks.withColumn("ahead", F.array(*[F.lead("a", step + 1).over(inside) for step in range(window)])) \
+        .where(F.col("block") == home).select("order", "a", F.explode("ahead").alias("b")).where(F.col("b").isNotNull())
 
     def outcome(name: str, close: Closeness | None) -> Column:
         a, b = F.col("a.record")[name], F.col("b.record")[name]
         return F.when(a.isNull() | b.isNull(), UNKNOWN).when(a == b, EQUAL).when(close(a, b) if close else F.lit(False), CLOSE).otherwise(DIFFERENT)
 
-    return ahead.alias("a").join(placed.alias("b"), ["order", "place"]).select(
+    pattern = sum(outcome(*field).cast("long") * digit for field, digit in zip(fields.items(), _digits(fields)))
+    return met.select(
         F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"), (F.col("order") == 0).alias("by_chance"),
-        F.array(*[outcome(*field) for field in fields.items()]).alias("pattern")).distinct()
+        pattern.alias("pattern")).distinct()
 
 
 def link_records(records: DataFrame, key: str, fields: Mapping[str, Closeness | None], orders: Sequence[Sequence[str]],
@@ -99,9 +117,10 @@ def link_records(records: DataFrame, key: str, fields: Mapping[str, Closeness |
     """
     pairs = cut_lineage(_neighbours(records, key, fields, orders, window))
     counts = sorted(pairs.groupBy("pattern").agg(F.count_if(~F.col("by_chance")), F.count_if("by_chance")).collect())
-    weights = learn_weights(np.array([r[0] for r in counts], int).reshape(-1, len(fields)), np.array([r[1] for r in counts], float),
+    weights = learn_weights(np.array([r[0] for r in counts], int).reshape(-1, 1) // _digits(fields) % 4, np.array([r[1] for r in counts], float),
                             np.array([r[2] for r in counts], float), records.count())
-    bits = sum(F.get(F.array(*map(F.lit, row)), F.col("pattern")[i]) for i, row in enumerate(weights.evidence.tolist()))
+    bits = sum(F.get(F.array(*map(F.lit, row)), F.expr(f"int(pattern div {digit} % 4)"))
+               for digit, row in zip(_digits(fields), weights.evidence.tolist()))
     links = pairs.where("NOT by_chance").select("id_a", "id_b", bits.alias("match_weight")) \
         .withColumn("probability", 1 / (1 + F.pow(2, -F.col("match_weight")) / float(weights.odds)))
     return links.where(F.col("probability") >= least), weights

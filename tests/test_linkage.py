@@ -6,6 +6,7 @@ import random
 from proglens.operators import linkage
 from proglens.operators.scan import number_sorted, number_within
 from proglens.plans import students
+from tests.support import plan_of
 
 SCHEMA = "id long, first_name string, last_name string, birth_date date, gender string, home_language string"
 
@@ -49,3 +50,16 @@ def test_places_have_no_gaps(spark):
     assert all(r.place == r.v for r in number_sorted(rows, ["v"], "place").collect())
     assert sorted((r.g, r.place) for r in number_within(rows, ["g"], "id", "place").collect()) == \
         [(0, i) for i in range(300)] + [(1, i) for i in range(600)]
+
+
+def test_neighbours_meet_across_blocks_without_a_self_join(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "BLOCK", 7, raising=False)
+    n, window = 40, 4
+    records = spark.range(n).selectExpr("id", "lpad(string(id), 2, '0') AS name", "id % 2 AS side")
+    pairs = linkage._neighbours(records, "id", {"name": None, "side": None}, [("name",)], window)
+    expected = [(a, b) for a in range(n) for b in range(a + 1, min(n, a + window + 1))]
+    rows = pairs.collect()
+    assert sorted((r.id_a, r.id_b) for r in rows if not r.by_chance) == expected
+    assert sum(r.by_chance for r in rows) == len(expected)
+    assert "Join [order" not in plan_of(pairs)
+    assert all(r.pattern == (linkage.DIFFERENT if (r.id_a + r.id_b) % 2 else linkage.EQUAL) for r in rows)
